@@ -52,6 +52,7 @@ VIEW_COLUMNS = (
 def _allocate(total: Column, quantity: Column, total_quantity: Column) -> Column:
     """Minus ``total`` times the row's share of quantity; multiply first,
     divide last, six places half up; 0 when the total quantity is 0."""
+    total = F.coalesce(total, F.lit(0))
     share = -(total.cast("decimal(28,2)") * quantity.cast("decimal(18,2)")) / total_quantity.cast(
         "decimal(28,2)"
     )

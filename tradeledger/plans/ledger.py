@@ -155,39 +155,60 @@ class LedgerSources:
 # -------------------------------------------------------------------- loads
 
 
-def load_transaction_batch(
-    raw: DataFrame, amap: DataFrame, securities: DataFrame, root: str
-) -> DataFrame:
-    """Load one batch of landed transaction rows onto the ledger at ``root``.
-
-    Items are written before headers, each anti-joined against its own stored
-    table, so replaying a batch after a failure between the two writes adds
-    no duplicates. Transactions already stored are skipped: the stored row
-    always wins. Returns one row of counts for the batch.
-    """
+def new_batch_records(raw: DataFrame, amap: DataFrame, root: str) -> DataFrame:
+    """The batch's records that are new to the ledger at ``root``, first per
+    key, materialised so later writes cannot change them."""
     spark = raw.sparkSession
-    accepted, rejects = read_transaction_records(raw)
+    accepted, _ = read_transaction_records(raw)
     records = attach_account(accepted, "file_account_number", amap)
-    unknown = unresolved_rows(accepted, "file_account_number", amap)
     stored = read_ledger_table(spark, "transactions", root)
     fresh = txn.new_transactions(records, stored.select("account_id", "transaction_id"))
-    # Materialise the batch's new records once: both writes below read them,
-    # and the second must not see the first one's output.
-    fresh = fresh.checkpoint(eager=True)
-    stored_items = read_ledger_table(spark, "transaction_items", root)
+    return fresh.checkpoint(eager=True)
+
+
+def append_new_items(fresh: DataFrame, securities: DataFrame, root: str) -> None:
+    """Append the items of new records not already stored (by item key)."""
+    stored_items = read_ledger_table(fresh.sparkSession, "transaction_items", root)
+    key = list(txn.ITEM_COLUMNS[:4])
     items = txn.transaction_items(txn.with_income_symbols(fresh, securities)).join(
-        stored_items.select(*txn.ITEM_COLUMNS[:4]), list(txn.ITEM_COLUMNS[:4]), "left_anti"
+        stored_items.select(*key), key, "left_anti"
     )
     append_ledger_table(items, "transaction_items", root)
-    headers = txn.transaction_headers(fresh).join(
-        stored.select("account_id", "transaction_id"), ["account_id", "transaction_id"], "left_anti"
-    )
+
+
+def append_new_headers(fresh: DataFrame, root: str) -> None:
+    """Append the headers of new records not already stored."""
+    stored = read_ledger_table(fresh.sparkSession, "transactions", root)
+    key = ["account_id", "transaction_id"]
+    headers = txn.transaction_headers(fresh).join(stored.select(*key), key, "left_anti")
     append_ledger_table(headers, "transactions", root)
-    reject_rows = rejects.unionByName(
+
+
+def append_rejects(raw: DataFrame, amap: DataFrame, root: str) -> None:
+    """Record skipped files, unknown accounts and incomplete records with a reason."""
+    accepted, rejects = read_transaction_records(raw)
+    unknown = unresolved_rows(accepted, "file_account_number", amap)
+    rows = rejects.unionByName(
         unknown.select("source_file", "record_no", "landed_at", F.lit("unknown account").alias("reason"))
     )
-    reject_rows.write.mode("append").parquet(f"{root.rstrip('/')}/_rejects")
-    return fresh.agg(F.count(F.lit(1)).alias("new_transactions"))
+    rows.write.mode("append").parquet(f"{root.rstrip('/')}/_rejects")
+
+
+def load_transaction_batch(
+    raw: DataFrame, amap: DataFrame, securities: DataFrame, root: str
+) -> DataFrame:
+    """Load one batch of landed transaction rows onto the ledger at ``root``.
+
+    Items are written before headers, each anti-joined against its own stored
+    table, so replaying a batch after a failure between the two writes adds
+    no duplicates. Transactions already stored are skipped: the stored row
+    always wins. Returns the batch's new records.
+    """
+    fresh = new_batch_records(raw, amap, root)
+    append_new_items(fresh, securities, root)
+    append_new_headers(fresh, root)
+    append_rejects(raw, amap, root)
+    return fresh
 
 
 def load_securities(sources: LedgerSources, root: str) -> DataFrame:
