@@ -92,23 +92,23 @@ def transaction_view(
         "order_id",
         F.col("description").alias("_header_description"),
     )
-    joined = totals.join(headers, ["account_id", "transaction_id"], "inner").join(
-        accounts.select("account_id").distinct(), "account_id", "left_semi"
-    )
+    # Order dates join the headers (one row per transaction) before the items
+    # (several rows per transaction) meet them, so items are shuffled once.
     order_dates = orders.select(
         F.col("account_id").alias("_o_account"),
         F.col("order_id").alias("_o_order"),
         F.col("close_time").alias("order_date"),
     )
-    keyed = joined.withColumn(
-        "_order_key", spread_null_key(F.col("order_id"), F.col("transaction_id"))
-    )
-    with_orders = keyed.join(
+    keyed = headers.withColumn("_order_key", spread_null_key(F.col("order_id"), F.col("transaction_id")))
+    dated = keyed.join(
         order_dates,
         (keyed["account_id"] == order_dates["_o_account"])
         & (keyed["_order_key"] == order_dates["_o_order"])
         & keyed["order_id"].isNotNull(),
         "left",
+    ).drop("_order_key", "_o_account", "_o_order")
+    with_orders = totals.join(dated, ["account_id", "transaction_id"], "inner").join(
+        accounts.select("account_id").distinct(), "account_id", "left_semi"
     )
     return with_orders.select(
         "account_id",

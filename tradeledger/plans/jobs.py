@@ -34,7 +34,7 @@ from tradeledger.plans.ledger import (
     refresh_orders_into,
     refresh_positions_into,
 )
-from tradeledger.session import new_workspace
+from tradeledger.session import cut_lineage, new_workspace
 from tradeledger.sources import (
     read_instruments as read_instruments_op,
     read_ledger_table,
@@ -306,7 +306,7 @@ def upsert_orders(spark: SparkSession, tables_dir: str, cutoff=DEFAULT_CUTOFF) -
         ords.order_headers(stored_latest), ords.order_legs(stored_latest), incoming
     )
     root = new_workspace(spark, "orders")
-    headers = headers.checkpoint(eager=True)
+    headers = headers.transform(cut_lineage)
     write_ledger_table_op(headers, "broker_orders", root)
     write_ledger_table_op(legs, "order_items", root)
     return ords.order_summary(headers)
@@ -599,8 +599,8 @@ def ledger_integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cascade_delete(spark: SparkSession, tables_dir: str, types: Sequence[str] = ("JOURNAL", "ACH_DISBURSEMENT")) -> DataFrame:
     """Delete transactions of the given types with their items; write the next tables."""
     src = _sources(spark, tables_dir)
-    headers = src.headers.checkpoint(eager=True)
-    items = src.items.checkpoint(eager=True)
+    headers = src.headers.transform(cut_lineage)
+    items = src.items.transform(cut_lineage)
     keys = headers.filter(F.col("type").isin(*types)).select("account_id", "transaction_id")
     next_tables, summary, _ = integ.cascade_delete(
         {"transactions": headers, "transaction_items": items}, "transactions", keys
@@ -627,7 +627,7 @@ def delete_accounts_cascade(spark: SparkSession, tables_dir: str, modulus: int =
         orders,
         requested,
     )
-    outcome = outcome.checkpoint(eager=True)
+    outcome = outcome.transform(cut_lineage)
     root = new_workspace(spark, "ledger")
     for name, df in next_tables.items():
         write_ledger_table_op(df, name, root)

@@ -22,6 +22,7 @@ from tradeledger.operators import orders as ords
 from tradeledger.operators import positions as pos
 from tradeledger.operators import securities as sec
 from tradeledger.operators import transactions as txn
+from tradeledger.session import cut_lineage, shared
 from tradeledger.sources import (
     account_map,
     append_ledger_table,
@@ -53,6 +54,13 @@ class LedgerSources:
             self._cache[name] = read_input(self.spark, self.base, name)
         return self._cache[name]
 
+    def release(self) -> None:
+        """Drop the frames this instance keeps for reuse (see ``shared``)."""
+        for name in ("winners", "snapshots", "order_pulls", "securities"):
+            frame = self.__dict__.get(name)
+            if frame is not None:
+                frame.unpersist()
+
     # ------------------------------------------------------------ accounts
     @cached_property
     def resolved_accounts(self) -> DataFrame:
@@ -86,7 +94,8 @@ class LedgerSources:
 
     @cached_property
     def winners(self) -> DataFrame:
-        return txn.winning_records(self.records)
+        # Feeds headers, items and the security lookups: computed once.
+        return shared(txn.winning_records(self.records))
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -103,7 +112,7 @@ class LedgerSources:
     # ------------------------------------------------------------ positions
     @cached_property
     def snapshots(self) -> DataFrame:
-        return pos.resolved_snapshots(self.table("position_payloads"), self.account_map)
+        return shared(pos.resolved_snapshots(self.table("position_payloads"), self.account_map))
 
     @cached_property
     def position_rows(self) -> DataFrame:
@@ -126,14 +135,14 @@ class LedgerSources:
     def _securities(self) -> tuple[DataFrame, DataFrame]:
         return sec.refresh_securities(self.lookup_keys, self.instruments)
 
-    @property
+    @cached_property
     def securities(self) -> DataFrame:
-        return self._securities[0]
+        return shared(self._securities[0])
 
     # --------------------------------------------------------------- orders
     @cached_property
     def order_pulls(self) -> DataFrame:
-        return ords.order_pulls(self.table("order_payloads"), self.account_map)
+        return shared(ords.order_pulls(self.table("order_payloads"), self.account_map))
 
     @cached_property
     def _refreshed_orders(self) -> tuple[DataFrame, DataFrame]:
@@ -163,7 +172,7 @@ def new_batch_records(raw: DataFrame, amap: DataFrame, root: str) -> DataFrame:
     records = attach_account(accepted, "file_account_number", amap)
     stored = read_ledger_table(spark, "transactions", root)
     fresh = txn.new_transactions(records, stored.select("account_id", "transaction_id"))
-    return fresh.checkpoint(eager=True)
+    return cut_lineage(fresh)
 
 
 def append_new_items(fresh: DataFrame, securities: DataFrame, root: str) -> None:
@@ -236,7 +245,7 @@ def load_transactions(sources: LedgerSources, root: str) -> dict[str, DataFrame]
 def refresh_orders_into(sources: LedgerSources, root: str) -> dict[str, DataFrame]:
     """Fold all order pulls into the order and leg tables at ``root``."""
     chosen, counts = ords.refresh_orders(sources.order_pulls)
-    chosen = chosen.checkpoint(eager=True)
+    chosen = cut_lineage(chosen)
     headers = write_ledger_table(ords.order_headers(chosen), "broker_orders", root)
     legs = write_ledger_table(ords.order_legs(chosen), "order_items", root)
     return {"broker_orders": headers, "order_items": legs, "batch_counts": counts, "chosen": chosen}

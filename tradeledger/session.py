@@ -58,3 +58,32 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and continue from it.
+
+    The frame is persisted first so the checkpoint write reads the computed
+    blocks instead of running the plan a second time. Used before writes that
+    must not see each other's output and where a long lineage would make
+    recovery from a lost executor replay too much work.
+    """
+    from pyspark import StorageLevel
+
+    checkpoint_root(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out
+
+
+def shared(df):
+    """Keep ``df`` for reuse by several branches of one job.
+
+    Persisted lazily (memory, spilling to disk): the first action computes it
+    once and later branches read the stored blocks. Blocks lost with an
+    executor are recomputed from lineage.
+    """
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

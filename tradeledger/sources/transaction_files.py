@@ -31,16 +31,23 @@ ACCEPTED_COLUMNS = (
 
 
 def _with_file_account(raw: DataFrame) -> DataFrame:
-    # Exact copies of a record share (source_file, record_no); keep one.
-    records = raw.dropDuplicates(["source_file", "record_no"])
+    """Records with their file's account number, exact copies removed.
+
+    Both steps need the rows of a file together, so they share one shuffle
+    by source_file: the per-file window comes first and the copy removal
+    (clustered by source_file, record_no) reuses its partitioning.
+    """
     per_file = Window.partitionBy("source_file")
-    return records.withColumns(
-        {
-            "file_account_number": F.max(
-                F.when(F.col("record_no") == 0, F.col("accountNumber"))
-            ).over(per_file),
-            "_is_json": F.col("source_file").endswith(".json") & ~F.col("source_file").contains("/"),
-        }
+    per_record = Window.partitionBy("source_file", "record_no").orderBy("landed_at")
+    return (
+        raw.withColumn(
+            "file_account_number",
+            F.max(F.when(F.col("record_no") == 0, F.col("accountNumber"))).over(per_file),
+        )
+        .withColumn("_copy", F.row_number().over(per_record))
+        .filter(F.col("_copy") == 1)
+        .drop("_copy")
+        .withColumn("_is_json", F.col("source_file").endswith(".json") & ~F.col("source_file").contains("/"))
     )
 
 
