@@ -11,6 +11,7 @@ transaction_id, ordinal, loader).
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -293,6 +294,21 @@ def _loader_struct(name: str, values: dict[str, Column]) -> Column:
     return F.struct(*fields)
 
 
+@lru_cache(maxsize=32)
+def _item_rows(only: tuple[str, ...] | None, extra_interest_prefixes: tuple[str, ...]) -> Column:
+    """The generator emitting each item's candidate rows, one per loader that
+    takes it. Built once per process: the expression is large and does not
+    depend on the data or the session."""
+    chosen = loaders(extra_interest_prefixes)
+    if only is not None:
+        chosen = {k: v for k, v in chosen.items() if k in only}
+    candidates = []
+    for name, make in chosen.items():
+        cond, values = make()
+        candidates.append(F.when(cond, _loader_struct(name, values)))
+    return F.inline(F.array(*candidates))
+
+
 def transaction_items(
     records: DataFrame,
     only: Sequence[str] | None = None,
@@ -304,16 +320,10 @@ def transaction_items(
     All loaders run in one pass: each item becomes an array of candidate rows,
     one per loader that takes it, and ``inline`` emits them.
     """
-    chosen = loaders(extra_interest_prefixes)
-    if only is not None:
-        chosen = {k: v for k, v in chosen.items() if k in only}
-    candidates = []
-    for name, make in chosen.items():
-        cond, values = make()
-        candidates.append(F.when(cond, _loader_struct(name, values)))
+    rows = _item_rows(tuple(only) if only is not None else None, tuple(extra_interest_prefixes))
     items = exploded_items(records)
     return (
-        items.select("account_id", "transaction_id", "ordinal", F.inline(F.array(*candidates)))
+        items.select("account_id", "transaction_id", "ordinal", rows)
         .filter(F.col("loader").isNotNull())
         .select(*ITEM_COLUMNS)
     )
