@@ -36,7 +36,9 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_no") ->
     ids are stable; each partition numbers its rows locally and adds the
     count of all earlier partitions (a table with one row per partition).
     """
-    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    from tradeledger.session import cut_lineage
+
+    ranged = cut_lineage(df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
     )

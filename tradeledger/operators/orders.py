@@ -155,8 +155,10 @@ def refresh_orders(pulls: DataFrame) -> tuple[DataFrame, DataFrame]:
     is the earliest winner of its last run of equal statuses. Returns
     (chosen pulls, per-day counts of new, updated and skipped orders).
     """
+    # One shuffle by order key serves both windows below (per key and day,
+    # then per key), since a partitioning on a subset of the keys satisfies both.
     day_winners = first_per_key(
-        pulls.withColumn("_day", utc_day("pulled_at")),
+        pulls.withColumn("_day", utc_day("pulled_at")).repartition(*ORDER_KEY),
         [*ORDER_KEY, "_day"],
         [F.col("pulled_at").desc()],
     )

@@ -199,7 +199,7 @@ FIXED_INCOME_LOADER = _loader(
 NO_SYMBOLS = "items_with_symbols AS (SELECT *, CAST(NULL AS VARCHAR) AS income_symbol FROM items_raw)"
 
 INSTRUMENT_ROWS = """inst AS (
-  SELECT lookup_key, fetched_at, instruments[1].symbol AS symbol, instruments[1].description AS description,
+  SELECT lookup_key, timezone('UTC', fetched_at) AS fetched_at, instruments[1].symbol AS symbol, instruments[1].description AS description,
          instruments[1].exchange AS exchange, instruments[1].assetType AS asset_type
   FROM instrument_payloads WHERE coalesce(len(instruments), 0) > 0)"""
 
@@ -260,7 +260,7 @@ ORDER_PULLS = f"""pulls AS (
     SELECT * FROM order_payloads QUALIFY row_number() OVER (PARTITION BY orderId, pulled_at) = 1) o
   JOIN acct_map m ON m.number = {_num('o.accountNumber')}),
 order_hdr AS (
-  SELECT account_id, orderId AS order_id, pulled_at,
+  SELECT account_id, orderId AS order_id, timezone('UTC', pulled_at) AS pulled_at,
          TRY_CAST(substr(enteredTime, 1, 19) AS TIMESTAMP) AS entered_time,
          TRY_CAST(substr(closeTime, 1, 19) AS TIMESTAMP) AS close_time,
          TRY_CAST(substr(cancelTime, 1, 19) AS TIMESTAMP) AS cancel_time,
@@ -271,8 +271,8 @@ order_hdr AS (
          CAST(coalesce(len(orderLegCollection), 0) AS INTEGER) AS leg_count
   FROM pulls),
 day_winners AS (
-  SELECT *, CAST(timezone('UTC', pulled_at) AS DATE) AS day FROM order_hdr
-  QUALIFY row_number() OVER (PARTITION BY account_id, order_id, CAST(timezone('UTC', pulled_at) AS DATE)
+  SELECT *, CAST(pulled_at AS DATE) AS day FROM order_hdr
+  QUALIFY row_number() OVER (PARTITION BY account_id, order_id, CAST(pulled_at AS DATE)
                              ORDER BY pulled_at DESC) = 1),
 day_marked AS (
   SELECT *, lag(status) OVER (PARTITION BY account_id, order_id ORDER BY day) AS prev_status,
@@ -464,7 +464,7 @@ LEFT JOIN (SELECT account_number, min(account_id) AS account_id FROM ledger_acco
   ON a.account_number = {_num('l.account_number')}"""
 
 READ_TRANSACTION_FILES = _with(ACCOUNT_MAP, RECORDS) + """
-SELECT source_file, record_no, landed_at, file_account_number, activityId, type, status, tradeDate, netAmount,
+SELECT source_file, record_no, timezone('UTC', landed_at) AS landed_at, file_account_number, activityId, type, status, tradeDate, netAmount,
        orderId, positionId, description, CAST(len(transferItems) AS INTEGER) AS item_count
 FROM accepted"""
 
@@ -484,13 +484,13 @@ WHERE type IN ('TRADE', 'DIVIDEND_OR_INTEREST')
   AND trade_time BETWEEN TIMESTAMP '2024-06-21 16:00:00' AND TIMESTAMP '2024-06-28 16:00:00'"""
 
 SELECT_ORDERS = """
-SELECT orderId, pulled_at, accountNumber, status, entered_time FROM (
+SELECT orderId, timezone('UTC', pulled_at) AS pulled_at, accountNumber, status, entered_time FROM (
   SELECT *, TRY_CAST(substr(enteredTime, 1, 19) AS TIMESTAMP) AS entered_time FROM order_payloads
   QUALIFY row_number() OVER (PARTITION BY orderId, pulled_at) = 1) o
 WHERE entered_time BETWEEN TIMESTAMP '2024-06-21 16:00:00' AND TIMESTAMP '2024-06-28 16:00:00'"""
 
 READ_POSITION_SNAPSHOTS = """
-SELECT securitiesAccount.accountNumber AS account_number, date_trunc('second', snapshot_at) AS snapshot_at,
+SELECT securitiesAccount.accountNumber AS account_number, timezone('UTC', date_trunc('second', snapshot_at)) AS snapshot_at,
        CAST(coalesce(len(securitiesAccount.positions), 0) AS INTEGER) AS holdings,
        CASE WHEN coalesce(len(securitiesAccount.positions), 0) > 0
             THEN securitiesAccount.positions[1].shortQuantity IS NOT NULL END AS first_has_short
@@ -534,7 +534,7 @@ def _order_legs(exact: bool) -> str:
         else "TRY_CAST(substr(leg.instrument.symbol, -8, 6) AS DECIMAL(20,0)) / 10"
     )
     return _with(ACCOUNT_MAP, ORDER_PULLS) + f"""
-SELECT account_id, orderId AS order_id, pulled_at, leg.legId AS order_item_id, leg.orderLegType AS order_leg_type,
+SELECT account_id, orderId AS order_id, timezone('UTC', pulled_at) AS pulled_at, leg.legId AS order_item_id, leg.orderLegType AS order_leg_type,
        leg.instruction, {_money('leg.quantity')} AS quantity, leg.instrument.assetType AS asset_type,
        leg.instrument.symbol AS symbol, leg.instrument.description AS description, leg.instrument.cusip AS cusip,
        leg.instrument.putCall AS put_call, leg.instrument.underlyingSymbol AS underlying,
@@ -548,9 +548,9 @@ ORDER_LEGS = _order_legs(False)
 ORDER_LEGS_EXACT_STRIKE = _order_legs(True)
 
 CLASSIFY_ORDER_CHANGES = _with(ACCOUNT_MAP, ORDER_PULLS) + """
-, stored AS (SELECT * FROM order_hdr WHERE pulled_at < TIMESTAMPTZ '2024-07-01 00:00:00+00'
+, stored AS (SELECT * FROM order_hdr WHERE pulled_at < TIMESTAMP '2024-07-01 00:00:00'
              QUALIFY row_number() OVER (PARTITION BY account_id, order_id ORDER BY pulled_at DESC) = 1),
-incoming AS (SELECT * FROM order_hdr WHERE pulled_at >= TIMESTAMPTZ '2024-07-01 00:00:00+00'
+incoming AS (SELECT * FROM order_hdr WHERE pulled_at >= TIMESTAMP '2024-07-01 00:00:00'
              QUALIFY row_number() OVER (PARTITION BY account_id, order_id ORDER BY pulled_at DESC) = 1)
 SELECT i.account_id, i.order_id, s.status AS stored_status, i.status AS incoming_status,
        CASE WHEN s.order_id IS NULL THEN 'new' WHEN s.status = i.status THEN 'skipped' ELSE 'updated' END AS change

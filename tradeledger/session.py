@@ -42,16 +42,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        master = sc.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a shared folder before running ledger jobs"
-            )
-        root = tempfile.mkdtemp(prefix="tradeledger-")
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
+        configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+        if configured:
+            sc.setCheckpointDir(configured)
+        else:
+            if not (sc.master or "").startswith("local"):
+                raise RuntimeError(
+                    "set spark.checkpoint.dir to a shared folder before running ledger jobs"
+                )
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="tradeledger-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
