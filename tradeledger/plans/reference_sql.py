@@ -790,6 +790,89 @@ SELECT strategy_key, kind, ok AS is_valid,
 FROM v"""
 
 
+LOAD_SUMMARY = _with(ACCOUNT_MAP, RECORDS, SNAPSHOTS, ORDER_PULLS) + """
+, incoming_files AS (SELECT DISTINCT source_file FROM txn_payloads WHERE landed_at >= TIMESTAMPTZ '2024-07-01 00:00:00+00'),
+read_files AS (SELECT DISTINCT source_file FROM records WHERE landed_at >= TIMESTAMPTZ '2024-07-01 00:00:00+00'),
+incoming_records AS (SELECT * FROM records WHERE landed_at >= TIMESTAMPTZ '2024-07-01 00:00:00+00'),
+fresh AS (
+  SELECT * FROM incoming_records r
+  WHERE NOT EXISTS (SELECT 1 FROM records s WHERE s.landed_at < TIMESTAMPTZ '2024-07-01 00:00:00+00'
+                    AND s.account_id = r.account_id AND s.activityId = r.activityId)
+  QUALIFY row_number() OVER (PARTITION BY account_id, activityId ORDER BY landed_at, source_file, record_no) = 1),
+stored_o AS (SELECT * FROM order_hdr WHERE pulled_at < TIMESTAMP '2024-07-01 00:00:00'
+             QUALIFY row_number() OVER (PARTITION BY account_id, order_id ORDER BY pulled_at DESC) = 1),
+incoming_o AS (SELECT * FROM order_hdr WHERE pulled_at >= TIMESTAMP '2024-07-01 00:00:00'
+               QUALIFY row_number() OVER (PARTITION BY account_id, order_id ORDER BY pulled_at DESC) = 1),
+changes AS (
+  SELECT CASE WHEN s.order_id IS NULL THEN 'new' WHEN s.status = i.status THEN 'skipped' ELSE 'updated' END AS change
+  FROM incoming_o i LEFT JOIN stored_o s USING (account_id, order_id))
+SELECT (SELECT count(*) FROM read_files) AS files_read,
+       (SELECT count(*) FROM incoming_files WHERE source_file NOT IN (SELECT source_file FROM read_files)) AS files_skipped,
+       (SELECT count(*) FROM fresh) AS new_transactions,
+       (SELECT count(*) FROM incoming_records) - (SELECT count(*) FROM fresh) AS skipped_transactions,
+       (SELECT count(*) FROM changes WHERE change = 'new') AS new_orders,
+       (SELECT count(*) FROM changes WHERE change = 'updated') AS updated_orders,
+       (SELECT count(*) FROM changes WHERE change = 'skipped') AS skipped_orders,
+       (SELECT CAST(coalesce(sum(holdings), 0) AS BIGINT) FROM snap_res
+        WHERE snapshot_at >= TIMESTAMPTZ '2024-07-01 00:00:00+00' AND (holdings = 0 OR first_has_short)) AS positions"""
+
+UPSERT_ORDERS = _with(ACCOUNT_MAP, ORDER_PULLS) + """
+, stored_o AS (SELECT * FROM order_hdr WHERE pulled_at < TIMESTAMP '2024-07-01 00:00:00'
+               QUALIFY row_number() OVER (PARTITION BY account_id, order_id ORDER BY pulled_at DESC) = 1),
+incoming_o AS (SELECT * FROM order_hdr WHERE pulled_at >= TIMESTAMP '2024-07-01 00:00:00'
+               QUALIFY row_number() OVER (PARTITION BY account_id, order_id ORDER BY pulled_at DESC) = 1),
+chosen AS (
+  SELECT CASE WHEN i.order_id IS NOT NULL AND (s.order_id IS NULL OR s.status <> i.status) THEN i.account_id ELSE s.account_id END AS account_id,
+         CASE WHEN i.order_id IS NOT NULL AND (s.order_id IS NULL OR s.status <> i.status) THEN i.order_id ELSE s.order_id END AS order_id,
+         CASE WHEN i.order_id IS NOT NULL AND (s.order_id IS NULL OR s.status <> i.status) THEN i.pulled_at ELSE s.pulled_at END AS pulled_at,
+         CASE WHEN i.order_id IS NOT NULL AND (s.order_id IS NULL OR s.status <> i.status) THEN i.status ELSE s.status END AS status,
+         CASE WHEN i.order_id IS NOT NULL AND (s.order_id IS NULL OR s.status <> i.status) THEN i.filled_quantity ELSE s.filled_quantity END AS filled_quantity,
+         CASE WHEN i.order_id IS NOT NULL AND (s.order_id IS NULL OR s.status <> i.status) THEN i.close_time ELSE s.close_time END AS close_time,
+         CASE WHEN i.order_id IS NOT NULL AND (s.order_id IS NULL OR s.status <> i.status) THEN i.leg_count ELSE s.leg_count END AS leg_count
+  FROM stored_o s FULL OUTER JOIN incoming_o i USING (account_id, order_id))
+SELECT * FROM chosen"""
+
+_UNASSIGNED_ROWS = """unassigned AS (
+  SELECT v.transaction_id, v.date, v.order_id, v.description, v.quantity, v.symbol, v.underlying, v.commission,
+         v.fees, v.transaction, v.asset_type, v.expiration_date, v.strike_price, v.extended_amount
+  FROM view v JOIN assigned a USING (account_id, transaction_id)
+  WHERE a.trade_id IS NULL AND v.account_id = 1 {search}),
+numbered AS (
+  SELECT row_number() OVER (ORDER BY transaction_id DESC NULLS FIRST, date NULLS FIRST, order_id NULLS FIRST,
+           description NULLS FIRST, quantity NULLS FIRST, symbol NULLS FIRST, underlying NULLS FIRST,
+           commission NULLS FIRST, fees NULLS FIRST, transaction NULLS FIRST, asset_type NULLS FIRST,
+           expiration_date NULLS FIRST, strike_price NULLS FIRST, extended_amount NULLS FIRST) AS row_no, *
+  FROM unassigned)"""
+
+_PUT_SEARCH = (
+    "AND (contains(lower(v.description), 'put') OR contains(lower(v.symbol), 'put') "
+    "OR contains(lower(v.underlying), 'put') OR contains(lower(v.transaction), 'put') "
+    "OR contains(lower(v.asset_type), 'put'))"
+)
+
+UNASSIGNED_TRANSACTIONS = _with(*_LEDGER_VIEW, _assignments(True), _UNASSIGNED_ROWS.format(search=_PUT_SEARCH)) + """
+SELECT * FROM numbered WHERE row_no > 20 AND row_no <= 70"""
+
+
+def _text(col: str) -> str:
+    return f"coalesce(CAST({col} AS VARCHAR), '')"
+
+
+def _dollars(col: str) -> str:
+    return f"coalesce('$' || CAST(CAST(round({col}, 2) AS DECIMAL(18,2)) AS VARCHAR), '')"
+
+
+UNASSIGNED_TRANSACTIONS_DISPLAY = _with(*_LEDGER_VIEW, _assignments(True), _UNASSIGNED_ROWS.format(search="")) + f"""
+SELECT row_no, {_text('transaction_id')} AS transaction_id, coalesce(strftime(date, '%Y-%m-%d'), '') AS date,
+       {_text('order_id')} AS order_id, {_text('description')} AS description,
+       {_text('CAST(trunc(quantity) AS BIGINT)')} AS quantity, {_text('symbol')} AS symbol,
+       {_text('underlying')} AS underlying, {_dollars('commission')} AS commission, {_dollars('fees')} AS fees,
+       {_text('transaction')} AS transaction, {_text('asset_type')} AS asset_type,
+       coalesce(strftime(expiration_date, '%Y-%m-%d'), '') AS expiration_date,
+       {_dollars('strike_price')} AS strike_price, {_dollars('extended_amount')} AS extended_amount
+FROM numbered WHERE row_no > 20 AND row_no <= 70"""
+
+
 def reference_statements() -> dict[str, str]:
     """Reference SQL by job name."""
     names = {
@@ -855,5 +938,9 @@ def reference_statements() -> dict[str, str]:
         "iron_condor_metrics": IRON_CONDOR_METRICS,
         "iron_butterfly_metrics": IRON_BUTTERFLY_METRICS,
         "vertical_spread_metrics": VERTICAL_SPREAD_METRICS,
+        "load_summary": LOAD_SUMMARY,
+        "upsert_orders": UPSERT_ORDERS,
+        "unassigned_transactions": UNASSIGNED_TRANSACTIONS,
+        "unassigned_transactions_display": UNASSIGNED_TRANSACTIONS_DISPLAY,
     }
     return names
