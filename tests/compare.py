@@ -64,10 +64,10 @@ def compare(spark_df, con, sql, float_tol=1e-6):
     want_raw = [dict(zip(names, row)) for row in res.fetchall()]
     missing = [c for c in columns if c not in names]
     if missing:
-        return f"reference lacks columns {missing}"
+        return f"SQL result lacks columns {missing}"
     want = rows_of(want_raw, columns)
     if len(got) != len(want):
-        return f"row count {len(got)} != reference {len(want)}"
+        return f"row count {len(got)} != SQL {len(want)}"
     for g, w in zip(got, want):
         for c, a, b in zip(columns, g, w):
             if isinstance(a, float) and isinstance(b, float):

@@ -67,7 +67,7 @@ def test_unequal_butterfly_is_invalid(spark):
     assert m.is_valid is False and m.max_profit is None
 
 
-def test_black_scholes_reference_values(spark):
+def test_black_scholes_textbook_values(spark):
     legs, strategies = _strategy(
         spark, 6, "custom", [("call", "long", 100.0, 0.0, 100, 1), ("put", "long", 100.0, 0.0, 100, 1)],
         spot=100.0, t=1.0, vol=0.2,

@@ -174,8 +174,8 @@ def lifetime_pnl(view: DataFrame, positions: DataFrame, corrected: bool = False)
     """Traded cash plus the market value of the latest holdings, per account
     and underlying.
 
-    The default reproduces the original join: each cash total repeats once per
-    matching holding and funds never match. ``corrected`` sums holdings first
+    By default each cash total is joined to every matching holding, so it
+    repeats once per holding, and funds never match held equity. ``corrected`` sums holdings first
     and treats funds as equity.
     """
     if corrected:

@@ -287,7 +287,7 @@ def order_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Legs of every pull, strike read as the original loader did."""
+    """Legs of every pull, strike read from the first six of the symbol's eight strike digits."""
     return ords.order_legs(_sources(spark, tables_dir).order_pulls)
 
 
@@ -369,7 +369,7 @@ def transaction_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_income(spark: SparkSession, tables_dir: str, excluded: Sequence[str] = rep.DEFAULT_EXCLUDED) -> DataFrame:
-    """Monthly income as the original report writes it."""
+    """Monthly income: premium, dividends and interest minus allocated fees as stored."""
     src = _sources(spark, tables_dir)
     return rep.monthly_income(_view(src), src.calendar(), excluded)
 
@@ -411,7 +411,7 @@ def monthly_income_from_payloads(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def lifetime_pnl(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lifetime P/L per account and underlying with the original join."""
+    """Lifetime P/L per account and underlying, each cash total joined to every matching holding."""
     src = _sources(spark, tables_dir)
     return rep.lifetime_pnl(_view(src), src.positions)
 
@@ -543,7 +543,7 @@ def open_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------- integrity
 
 
-def _reference_tables(src: LedgerSources) -> dict[str, DataFrame]:
+def _caller_tables(src: LedgerSources) -> dict[str, DataFrame]:
     return {
         "brokers": src.table("brokerages"),
         "users": src.table("holders"),
@@ -552,12 +552,12 @@ def _reference_tables(src: LedgerSources) -> dict[str, DataFrame]:
     }
 
 
-_REFERENCE_KEYS = {"brokers": ("broker_id",), "users": ("user_id",), "accounts": ("account_id",), "trades": ("trade_id",)}
-_REFERENCE_REQUIRED = {
+_CALLER_KEYS = {"brokers": ("broker_id",), "users": ("user_id",), "accounts": ("account_id",), "trades": ("trade_id",)}
+_CALLER_REQUIRED = {
     "trades": ("strategy_id", "user_id", "account_id", "open_date", "close_date", "type", "status", "amount", "description"),
     "accounts": ("user_id", "broker_id", "name", "type", "balance"),
 }
-_REFERENCE_PARENTS = (
+_CALLER_PARENTS = (
     ("accounts", ("user_id",), "users", ("user_id",), "restrict"),
     ("accounts", ("broker_id",), "brokers", ("broker_id",), "restrict"),
     ("trades", ("account_id",), "accounts", ("account_id",), "cascade"),
@@ -570,7 +570,7 @@ def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Broken key, required-column and parent rules of the caller-filled tables."""
     src = _sources(spark, tables_dir)
     found = integ.constraint_violations(
-        _reference_tables(src), _REFERENCE_KEYS, _REFERENCE_REQUIRED, _REFERENCE_PARENTS
+        _caller_tables(src), _CALLER_KEYS, _CALLER_REQUIRED, _CALLER_PARENTS
     )
     name = F.col("table_name")
     for ours, theirs in _INPUT_NAMES.items():
@@ -584,7 +584,7 @@ def ledger_integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = _sources(spark, tables_dir)
     root = ledger["root"]
     tables = {
-        **_reference_tables(src),
+        **_caller_tables(src),
         "transactions": ledger["transactions"],
         "transaction_items": ledger["transaction_items"],
         "broker_orders": ledger["broker_orders"],

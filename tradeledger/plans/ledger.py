@@ -1,6 +1,6 @@
 """Building the ledger from landed payloads.
 
-``LedgerSources`` reads the landed and reference tables of one folder and
+``LedgerSources`` reads the landed payloads and caller-filled tables of one folder and
 derives the lazy DataFrames every job starts from (resolved accounts,
 accepted records, winning records, order pulls, snapshots, securities).
 The ``load_*``/``refresh_*``/``publish_*`` functions persist ledger tables
@@ -43,7 +43,7 @@ DEFAULT_CUTOFF = dt.datetime(2024, 7, 1, tzinfo=UTC)
 
 @dataclass
 class LedgerSources:
-    """The landed payloads and reference tables of one folder."""
+    """The landed payloads and caller-filled tables of one folder."""
 
     spark: SparkSession
     base: str

@@ -1,4 +1,4 @@
-"""Reading landed payload tables and the caller's reference tables.
+"""Reading landed payload tables and the caller-filled ledger tables.
 
 Every reader declares its schema; nothing is inferred. A table is a Parquet
 folder or file named ``<base>/<name>.parquet``.
@@ -32,5 +32,5 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one landed or reference table with its declared schema."""
+    """Read one landed or caller-filled table with its declared schema."""
     return spark.read.schema(PAYLOAD_SCHEMAS[name]).parquet(table_path(base, name))
