@@ -162,3 +162,21 @@ def test_calendar_cases(spark):
     assert not got[dt.date(2024, 10, 14)].is_market_open
     assert not got[dt.date(2021, 12, 31)].is_market_open
     assert calendar.filter((F.col("year") == 2024) & F.col("is_market_open")).count() == 251
+
+
+def test_numbering_within_a_hot_group(spark):
+    """Per-group numbering against a brute-force count, one group holding a third of the rows."""
+    from collections import defaultdict
+
+    from tradeledger.operators.common import number_rows
+
+    df = spark.range(6000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 40).alias("user_id"),
+        F.col("id").alias("trade_id"),
+    )
+    by_user = defaultdict(list)
+    for r in number_rows(df, [F.col("trade_id")], "n", within=["user_id"]).collect():
+        by_user[r.user_id].append((r.trade_id, r.n))
+    for rows in by_user.values():
+        assert [n for _, n in sorted(rows)] == list(range(1, len(rows) + 1))
+    assert len(by_user[1]) > 2000

@@ -29,24 +29,34 @@ def spread_null_key(key: Column, spread: Column) -> Column:
     return F.coalesce(key, F.lit(-1) - F.pmod(F.xxhash64(spread), F.lit(1 << 40)))
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_no") -> DataFrame:
-    """Number rows 1..n in a total order without moving them to one task.
-
-    Rows are range-partitioned on the order and checkpointed, so partition
-    ids are stable; each partition numbers its rows locally and adds the
-    count of all earlier partitions (a table with one row per partition).
+def number_rows(
+    df: DataFrame, order: Sequence[Column], name: str = "row_no", within: Sequence[str] = ()
+) -> DataFrame:
+    """Number rows 1..n in a total order, restarting for each ``within`` group,
+    without moving a whole group to one task.
+
+    Rows are range-partitioned on (group, order) and checkpointed, so
+    partition ids are stable and a large group spans many partitions. Each
+    partition numbers its rows locally; a small table of row counts per
+    (partition, group) gives every partition the count of its group's rows
+    in earlier partitions.
     """
     from tradeledger.session import cut_lineage
 
-    ranged = cut_lineage(df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()))
+    keys = [F.col(c) for c in within]
+    ranged = cut_lineage(
+        df.repartitionByRange(*keys, *order).withColumn("_pid", F.spark_partition_id())
+    )
     local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
+        "_local", F.row_number().over(Window.partitionBy("_pid", *within).orderBy(*order))
     )
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(F.lit(0)).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    counts = ranged.groupBy("_pid", *within).agg(F.count(F.lit(1)).alias("_n"))
+    group = list(within) if within else [F.lit(0)]
+    earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", *within, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    # One row per (partition, group): bounded by partitions plus groups.
     return (
-        local.join(F.broadcast(offsets), "_pid")
+        local.join(offsets, ["_pid", *within])
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
         .drop("_pid", "_local", "_offset")
     )

@@ -39,16 +39,17 @@ UNASSIGNED_COLUMNS = (
 SEARCHED_COLUMNS = ("description", "symbol", "underlying", "transaction", "asset_type")
 
 
-def _number_entries(existing: DataFrame, accepted: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _number_entries(existing: DataFrame, accepted: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Number accepted entries per user after the user's highest number.
+
+    The per-user position comes from a range-partitioned numbering, so a user
+    with a large share of the entries is numbered by many tasks."""
     top = existing.groupBy("user_id").agg(F.max("user_trade_id").alias("_top"))
-    per_user = Window.partitionBy("user_id").orderBy(*order)
+    numbered = number_rows(accepted, order, "_pos", within=["user_id"])
     return (
-        accepted.join(top, "user_id", "left")
-        .withColumn(
-            "user_trade_id",
-            (F.coalesce(F.col("_top"), F.lit(0)) + F.row_number().over(per_user)).cast("int"),
-        )
-        .drop("_top")
+        numbered.join(top, "user_id", "left")
+        .withColumn("user_trade_id", (F.coalesce(F.col("_top"), F.lit(0)) + F.col("_pos")).cast("int"))
+        .drop("_top", "_pos")
     )
 
 
