@@ -245,7 +245,8 @@ def load_transactions(sources: LedgerSources, root: str) -> dict[str, DataFrame]
 def refresh_orders_into(sources: LedgerSources, root: str) -> dict[str, DataFrame]:
     """Fold all order pulls into the order and leg tables at ``root``."""
     chosen, counts = ords.refresh_orders(sources.order_pulls)
-    chosen = cut_lineage(chosen)
+    # Both writes read the chosen pulls; neither depends on the other's output.
+    chosen = shared(chosen)
     headers = write_ledger_table(ords.order_headers(chosen), "broker_orders", root)
     legs = write_ledger_table(ords.order_legs(chosen), "order_items", root)
     return {"broker_orders": headers, "order_items": legs, "batch_counts": counts, "chosen": chosen}
