@@ -203,7 +203,8 @@ def resolve_income_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fee_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per transaction: quantity, commission and other fees."""
-    return txn.fee_totals(_sources(spark, tables_dir).items)
+    # Totals do not depend on income symbols, so items are built without them.
+    return txn.fee_totals(txn.transaction_items(_sources(spark, tables_dir).winners))
 
 
 def load_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -428,8 +429,14 @@ def lifetime_pnl_from_payloads(spark: SparkSession, tables_dir: str) -> DataFram
     return rep.lifetime_pnl(ledger["view"], ledger["positions"])
 
 
+# Trade legs come only from these loaders; they need no income symbols, so
+# the security lookups are not computed for leg reports.
+LEG_LOADERS = ("option", "future", "equity", "fixed_income")
+
+
 def _legs(src: LedgerSources) -> DataFrame:
-    return rep.trade_legs(src.table("ledger_accounts"), src.headers, src.items)
+    legs = txn.transaction_items(src.winners, only=LEG_LOADERS)
+    return rep.trade_legs(src.table("ledger_accounts"), src.headers, legs)
 
 
 def days_in_trade(spark: SparkSession, tables_dir: str, years: Iterable[int] = (2023, 2024)) -> DataFrame:
