@@ -279,14 +279,15 @@ def trader_status(
         legs.filter(
             (F.col("account_type") == account_type) & _in_years(F.col("date"), [year])
         )
-        .groupBy("account_id", "account")
+        .groupBy("account_id", "account", F.year("date").alias("year"))
         .agg(
             F.count_distinct("date").alias("_d"),
             F.count_distinct(F.struct("date", "symbol", "transaction")).alias("_n"),
             F.max("date").alias("last_trade"),
         )
-        .withColumn("year", F.lit(year))
     )
+    # Keyed by the legs' year (all in the year of as_of), so this is a keyed
+    # broadcast join with the one-row market-day counts, not a cross join.
     j = per_account.join(days, "year", "left")
     done = F.coalesce(F.col("days_completed"), F.lit(0))
     total = F.coalesce(F.col("days_total"), F.lit(0))
