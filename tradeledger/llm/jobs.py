@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeledger.llm import language, quality, simhash
+from tradeledger.llm import decontamination, language, quality, simhash, weighted_fingerprints
 from tradeledger.sources.tables import table_path
 
 
@@ -50,3 +50,15 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.fit_language_model(docs.filter(~held_out))
     predicted = docs.select("doc_id", held_out.alias("held_out"), model.column(F.col("text")).alias("found"))
     return predicted.select("doc_id", "held_out", "found.lang_pred", "found.score")
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weighted-sampling fingerprints of all documents and of half-replaced copies."""
+    return weighted_fingerprints.edited_document_fingerprints(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, one row for each document and item."""
+    return decontamination.benchmark_matches(
+        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
+    )
