@@ -6,10 +6,24 @@ row per document or page unless it says otherwise.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeledger.llm import decontamination, language, quality, simhash, weighted_fingerprints
+from tradeledger.llm import (
+    decontamination,
+    language,
+    licences,
+    pieces,
+    pseudo_likelihood,
+    quality,
+    sharding,
+    simhash,
+    warc,
+    weighted_fingerprints,
+)
+from tradeledger.session import new_workspace
 from tradeledger.sources.tables import table_path
 
 
@@ -62,3 +76,48 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontamination.benchmark_matches(
         _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
     )
+
+
+def piece_encoded_documents(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
+    """Every document as SentencePiece ids, and whether decoding them restores its text.
+
+    ``model_file`` defaults to the 32,000-piece model in the folder TOKENIZER_DIR.
+    """
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    vocabulary = pieces.load_vocabulary(model_file or default_piece_model())
+    encoded = pieces.encoded_documents(docs, vocabulary)
+    decoded = pieces.decoded_column(F.col("piece_ids"), vocabulary)
+    return encoded.withColumn("restored", decoded == F.coalesce("text", F.lit(""))).select(
+        "doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "restored"
+    )
+
+
+def default_piece_model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 16 shards of nearly equal size (law ``bytes``)."""
+    packed = sharding.pack_documents(_table(spark, tables_dir, "documents"))
+    return packed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC archives below the checkpoint folder and read them back."""
+    archives = warc.write_archives(_table(spark, tables_dir, "pages"), new_workspace(spark, "pages"))
+    return warc.read_archives(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pseudo-likelihood of every document under a model trained on all of them."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = docs.select("doc_id", pseudo_likelihood.fit_pseudo_likelihood(docs).column(F.col("text")).alias("of"))
+    mean = F.when(F.col("of.n_words") > 0, F.col("of.log_likelihood") / F.col("of.n_words"))
+    return scored.select("doc_id", "of.n_words", "of.log_likelihood", mean.alias("per_word"))
+
+
+def licence_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in all documents with their licence family."""
+    return licences.licence_notices(_table(spark, tables_dir, "documents"))
