@@ -18,7 +18,7 @@ from tradeledger.llm.storage import written
 
 WINDOW_WORDS = 5
 FOUND_SHARE = 0.8  # of an item's windows
-CONSISTENT_SHARE = 0.8  # of the replaced values
+CONSISTENT_SHARE = 0.8  # of the places of values that an item repeats
 LITERAL_WORDS = 3  # a window with fewer words beside its placeholders proves nothing
 BROADCAST_WINDOWS = 500_000  # at 20 bytes each
 
@@ -106,5 +106,6 @@ def _inconsistent(hits: DataFrame, found: DataFrame, docs: DataFrame, items: Dat
     pairs = aligned.join(item_values, ["item_id", "item_at"]).join(doc_values, ["doc_id", "doc_at"])
     counted = pairs.groupBy("doc_id", "item_id", "item_value", "doc_value").agg(F.count(F.lit(1)).alias("n"))
     by_value = counted.groupBy("doc_id", "item_id", "item_value").agg(F.max("n").alias("agreeing"), F.sum("n").alias("n"))
+    by_value = by_value.filter("n > 1")  # a value that occurs once cannot contradict itself
     total = by_value.groupBy("doc_id", "item_id").agg((F.sum("agreeing") / F.sum("n")).alias("consistent"))
     return total.filter(F.col("consistent") < CONSISTENT_SHARE).select("doc_id", "item_id")

@@ -46,7 +46,7 @@ def sha1_base32(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record_bytes(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def record_bytes(page_id: str | None, url: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
     """One compressed record. A revisit keeps the HTTP header but not the payload."""
     revisit = refers_to is not None
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
@@ -97,7 +97,9 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
             out.close()
             yield pd.DataFrame([(path, size, records)], columns=["path", "bytes", "records"])
 
-    return written(with_originals(pages).mapInPandas(write, ARCHIVES), "archives")
+    # Ids go to pandas as text: a column with NULLs would become floating point.
+    ids = {c: F.col(c).cast("string") for c in ("page_id", "refers_to")}
+    return written(with_originals(pages).withColumns(ids).mapInPandas(write, ARCHIVES), "archives")
 
 
 def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
