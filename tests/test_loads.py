@@ -28,10 +28,12 @@ def test_reload_adds_nothing(spark, src):
     root = tempfile.mkdtemp(prefix="ledger-test-")
     first = load_transactions(src, root)
     n_txn, n_items = first["transactions"].count(), first["transaction_items"].count()
+    n_rejects = first["rejects"].count()
     assert n_txn == src.headers.count()
     again = load_transactions(src, root)
     assert again["transactions"].count() == n_txn
     assert again["transaction_items"].count() == n_items
+    assert again["rejects"].count() == n_rejects > 0
 
 
 def test_two_batches_equal_one(spark, src):
@@ -60,3 +62,15 @@ def test_replay_after_items_write(spark, src):
     load_transaction_batch(raw, src.account_map, securities, root)
     for table in ("transactions", "transaction_items"):
         assert _rows(read_ledger_table(spark, table, root)) == _rows(read_ledger_table(spark, table, whole))
+
+
+def test_deleting_accounts_keeps_unnumbered_journal_entries(spark, data_dir, monkeypatch):
+    from tradeledger.plans import jobs
+
+    root = tempfile.mkdtemp(prefix="ledger-test-")
+    monkeypatch.setattr(jobs, "new_workspace", lambda spark, name: root)
+    jobs.delete_accounts_cascade(spark, f"{data_dir}/sf0.001").count()
+    kept = spark.read.parquet(f"{root}/trades")
+    before = spark.read.parquet(f"{data_dir}/sf0.001/journal_trades.parquet").join(kept.select("trade_id"), "trade_id", "left_semi")
+    columns = ["trade_id", "user_trade_id", "entered_at"]
+    assert _rows(kept.select(columns)) == _rows(before.select(columns))

@@ -35,6 +35,7 @@ from tradeledger.plans.ledger import (
     refresh_positions_into,
 )
 from tradeledger.session import cut_lineage, new_workspace
+from tradeledger.sources.ledger_store import ledger_path
 from tradeledger.sources import (
     read_instruments as read_instruments_op,
     read_ledger_table,
@@ -637,7 +638,11 @@ def delete_accounts_cascade(spark: SparkSession, tables_dir: str, modulus: int =
     outcome = outcome.transform(cut_lineage)
     root = new_workspace(spark, "ledger")
     for name, df in next_tables.items():
-        write_ledger_table_op(df, name, root)
+        if name == "trades":
+            # The journal keeps its own columns, and NULL numbers of entries still to be numbered.
+            df.write.parquet(ledger_path(root, name))
+        else:
+            write_ledger_table_op(df, name, root)
     return outcome
 
 

@@ -94,8 +94,7 @@ class LedgerSources:
 
     @cached_property
     def winners(self) -> DataFrame:
-        # Feeds headers, items and the security lookups: computed once.
-        return shared(txn.winning_records(self.records))
+        return txn.winning_records(self.records)
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -112,7 +111,7 @@ class LedgerSources:
     # ------------------------------------------------------------ positions
     @cached_property
     def snapshots(self) -> DataFrame:
-        return shared(pos.resolved_snapshots(self.table("position_payloads"), self.account_map))
+        return pos.resolved_snapshots(self.table("position_payloads"), self.account_map)
 
     @cached_property
     def position_rows(self) -> DataFrame:
@@ -142,7 +141,7 @@ class LedgerSources:
     # --------------------------------------------------------------- orders
     @cached_property
     def order_pulls(self) -> DataFrame:
-        return shared(ords.order_pulls(self.table("order_payloads"), self.account_map))
+        return ords.order_pulls(self.table("order_payloads"), self.account_map)
 
     @cached_property
     def _refreshed_orders(self) -> tuple[DataFrame, DataFrame]:
@@ -194,13 +193,19 @@ def append_new_headers(fresh: DataFrame, root: str) -> None:
 
 
 def append_rejects(raw: DataFrame, amap: DataFrame, root: str) -> None:
-    """Record skipped files, unknown accounts and incomplete records with a reason."""
+    """Record skipped files, unknown accounts and incomplete records with a
+    reason; those already recorded are not added again."""
     accepted, rejects = read_transaction_records(raw)
     unknown = unresolved_rows(accepted, "file_account_number", amap)
     rows = rejects.unionByName(
         unknown.select("source_file", "record_no", "landed_at", F.lit("unknown account").alias("reason"))
     )
-    rows.write.mode("append").parquet(f"{root.rstrip('/')}/_rejects")
+    path = f"{root.rstrip('/')}/_rejects"
+    # An empty write creates the table for a first load.
+    rows.limit(0).write.mode("append").parquet(path)
+    stored = raw.sparkSession.read.schema(rows.schema).parquet(path).alias("stored")
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in ("source_file", "record_no", "reason")]
+    rows.alias("new").join(stored, same, "left_anti").write.mode("append").parquet(path)
 
 
 def load_transaction_batch(

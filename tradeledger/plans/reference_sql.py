@@ -38,7 +38,7 @@ file_acct AS (
   FROM recs GROUP BY source_file),
 accepted AS (
   SELECT r.*, f.file_account_number FROM recs r JOIN file_acct f USING (source_file)
-  WHERE r.source_file LIKE '%.json' AND strpos(r.source_file, '/') = 0
+  WHERE r.source_file LIKE '%.json'
     AND f.file_account_number IS NOT NULL AND r.activityId IS NOT NULL AND r.tradeDate IS NOT NULL
     AND r.type IS NOT NULL AND r.status IS NOT NULL AND r.netAmount IS NOT NULL
     AND r.transferItems IS NOT NULL),

@@ -78,12 +78,13 @@ def select_orders(
     account to the newest ``max_results``."""
     lo, hi = request_window(as_of, days, start, end)
     out = (
-        raw.dropDuplicates(["orderId", "pulled_at"])
-        .withColumn("entered_time", wall_clock_time("enteredTime"))
+        raw.withColumn("entered_time", wall_clock_time("enteredTime"))
         .filter(F.col("entered_time").between(_ntz(lo), _ntz(hi)))
     )
     if status is not None:
         out = out.filter(F.col("status") == F.lit(status))
+    # Copies are equal, so they can go after the filters, which keeps the shuffle small.
+    out = out.dropDuplicates(["orderId", "pulled_at"])
     if max_results is not None:
         # row_number <= n is planned as a per-partition limit before the
         # shuffle, so a hot account ships at most n rows per task.

@@ -47,7 +47,7 @@ def _with_file_account(raw: DataFrame) -> DataFrame:
         .withColumn("_copy", F.row_number().over(per_record))
         .filter(F.col("_copy") == 1)
         .drop("_copy")
-        .withColumn("_is_json", F.col("source_file").endswith(".json") & ~F.col("source_file").contains("/"))
+        .withColumn("_is_json", F.col("source_file").endswith(".json"))
     )
 
 
@@ -77,12 +77,13 @@ def read_transaction_records(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     skipped_files = (
         tagged.filter(~file_ok)
         .groupBy("source_file")
-        .agg(F.max("_is_json").alias("_is_json"), F.min("landed_at").alias("landed_at"))
+        .agg(F.max("_is_json").alias("_is_json"), F.min("landed_at").alias("landed_at"), F.max("record_no").alias("last"))
         .select(
             "source_file",
             F.lit(None).cast("int").alias("record_no"),
             "landed_at",
             F.when(~F.col("_is_json"), F.lit("not json"))
+            .when(F.col("last").isNull(), F.lit("no readable record"))
             .otherwise(F.lit("no account number"))
             .alias("reason"),
         )
