@@ -54,7 +54,7 @@ class Rule:
     conditions: tuple[tuple[str, float, bool], ...]
     weight: float = 0.0
 
-    def column(self, statistics: dict[str, Column]) -> Column:
+    def column(self, statistics: Column) -> Column:
         held = [statistics[n] > t if above else statistics[n] <= t for n, t, above in self.conditions]
         return F.when(reduce(lambda a, b: a & b, held), F.lit(self.weight)).otherwise(F.lit(0.0))
 
@@ -67,19 +67,21 @@ class QualityModel:
     rules: tuple[Rule, ...]
 
     def score(self, text: Column) -> Column:
-        """Probability that a text is of good quality."""
-        return self._probability(text_statistics(text))
+        """Probability that a text is of good quality.
 
-    def _probability(self, statistics: dict[str, Column]) -> Column:
+        The statistics are bound once as a lambda's argument; otherwise a filter
+        on the score would compute them anew for every rule that reads them.
+        """
+        found = F.struct(*(c.alias(n) for n, c in text_statistics(text).items()))
+        return F.transform(F.array(found), self._probability)[0]
+
+    def _probability(self, statistics: Column) -> Column:
         total = reduce(lambda a, b: a + b, (r.column(statistics) for r in self.rules), F.lit(self.intercept))
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-total))
 
     def scored(self, docs: DataFrame, text: str = "text", name: str = "score") -> DataFrame:
-        """``docs`` with the score added; each statistic is computed once a row."""
-        statistics = text_statistics(docs[text])
-        packed = docs.withColumn("_statistics", F.struct(*(c.alias(n) for n, c in statistics.items())))
-        of = {n: F.col(f"_statistics.{n}") for n in statistics}
-        return packed.withColumn(name, self._probability(of)).drop("_statistics")
+        """``docs`` with the score added."""
+        return docs.withColumn(name, self.score(docs[text]))
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> QualityModel:
