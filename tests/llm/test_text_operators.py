@@ -192,3 +192,13 @@ def test_reworded_benchmark_questions_are_found(spark):
     rows = [*ODD, (20, f"Before it. {item} After."), (21, changed), (22, mixed), (23, _random_texts(1)[0])]
     found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_matches(_docs(spark, rows), items).collect()}
     assert found == {(20, 1), (21, 1)}
+
+
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    one, two, three = _random_texts(3, seed=5)
+    rows = [(4, one), (2, one), (2, two), (None, three), (None, three), (9, None), (8, " "), (2, one)]
+    kept = simhash.without_near_duplicates(_docs(spark, rows))
+    assert kept.columns == ["doc_id", "text", "fp", "score"]
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(2, one), (2, two), (None, three), (8, " ")}
+    assert kept.count() == 4
+    assert simhash.without_near_duplicates(_docs(spark, [])).count() == 0

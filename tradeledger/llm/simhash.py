@@ -143,6 +143,21 @@ def fingerprint_links(fingerprints: DataFrame) -> DataFrame:
     return pairs.union(shared).distinct()
 
 
+def _grouped(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """doc_id, text_hash, fp, root (of the group's fingerprints) and component_id of every row."""
+    prints = written(
+        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint_column(F.col("text"), shingle_words).alias("fp")),
+        "simhash",
+    )
+    distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
+    linked = connected_components(fingerprint_links(distinct.select("fp")))
+    rooted = distinct.join(linked.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
+        "root", F.coalesce("component", "fp")
+    )
+    named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return prints.join(rooted.select("fp", "root").join(named, "root"), "fp")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
 
@@ -153,16 +168,20 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     are grouped but never name a group unless it has no other id. An empty
     table gives an empty result.
     """
-    prints = written(
-        docs.select(F.col("doc_id"), fingerprint_column(F.col("text"), shingle_words).alias("fp")), "simhash"
-    )
-    distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    linked = connected_components(fingerprint_links(distinct.select("fp")))
-    rooted = distinct.join(linked.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
-        "root", F.coalesce("component", "fp")
-    )
-    named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.select("fp", "root").join(named, "root").select("fp", "component_id")
-    return prints.join(groups, "fp").select(
+    return _grouped(docs, shingle_words).select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
+    """One row of each near-duplicate group, with all its columns.
+
+    The row with the smallest doc_id stays; NULL ids come last, and rows that
+    share the id are told apart by their text.
+    """
+    groups = _grouped(docs, shingle_words)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first")
+    kept = groups.groupBy("root").agg(first).select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash"))
+    text_hash = F.xxhash64(docs["text"])
+    same = docs["doc_id"].eqNullSafe(kept["kept_id"]) & (text_hash == kept["kept_hash"])
+    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
