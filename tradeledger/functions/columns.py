@@ -40,7 +40,8 @@ def wall_clock_date(c: str | Column) -> Column:
 
 def utc_wall_clock(c: str | Column) -> Column:
     """An instant as its UTC wall-clock TIMESTAMP_NTZ, whatever the session zone."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), col(c).cast("timestamp_ntz"))
+    seconds = F.unix_micros(col(c).cast("timestamp")) / F.lit(1_000_000).cast("decimal(7,0)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
 
 
 def utc_day(c: str | Column) -> Column:

@@ -25,11 +25,11 @@ def _key_text(cols: Sequence[str]) -> Column:
     return F.concat_ws(",", *[F.col(c).cast("string") for c in cols])
 
 
-def _violation(df: DataFrame, table: str, rule: str, column: str, key: Sequence[str]) -> DataFrame:
+def _violation(df: DataFrame, table: str, rule: str, column: str | Column, key: Sequence[str]) -> DataFrame:
     return df.select(
         F.lit(table).alias("table_name"),
         F.lit(rule).alias("rule"),
-        F.lit(column).alias("column_name"),
+        (F.lit(column) if isinstance(column, str) else column).alias("column_name"),
         _key_text(key).alias("row_key"),
     )
 
@@ -57,8 +57,11 @@ def constraint_violations(
             continue
         df = tables[name]
         key = keys.get(name, ())
-        for c in cols:
-            parts.append(_violation(df.filter(F.col(c).isNull()), name, "null_required", c, key))
+        if cols:
+            # One pass over the table checks all its columns.
+            missing = F.array_compact(F.array(*(F.when(F.col(c).isNull(), F.lit(c)) for c in cols)))
+            nulls = df.select("*", F.explode(missing).alias("_missing"))
+            parts.append(_violation(nulls, name, "null_required", F.col("_missing"), key))
     for child, ccols, parent, pcols, _ in parents:
         if child not in tables or parent not in tables:
             continue

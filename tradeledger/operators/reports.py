@@ -63,14 +63,33 @@ def _allocate(total: Column, quantity: Column, total_quantity: Column) -> Column
     )
 
 
+def _with_order_dates(headers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Headers with ``order_date``. They are joined before the items (several
+    rows per transaction) meet them, so items are shuffled once."""
+    order_dates = orders.select(
+        F.col("account_id").alias("_o_account"),
+        F.col("order_id").alias("_o_order"),
+        F.col("close_time").alias("order_date"),
+    )
+    keyed = headers.withColumn("_order_key", spread_null_key(F.col("order_id"), F.col("transaction_id")))
+    return keyed.join(
+        order_dates,
+        (keyed["account_id"] == order_dates["_o_account"])
+        & (keyed["_order_key"] == order_dates["_o_order"])
+        & keyed["order_id"].isNotNull(),
+        "left",
+    ).drop("_order_key", "_o_account", "_o_order")
+
+
 def transaction_view(
-    accounts: DataFrame, transactions: DataFrame, items: DataFrame, orders: DataFrame
+    accounts: DataFrame, transactions: DataFrame, items: DataFrame, orders: DataFrame | None = None
 ) -> DataFrame:
     """One row per BUY, SELL, INTEREST or DIVIDEND item with allocated fees.
 
     Fee totals are windowed over all items of a transaction before fee rows
     are dropped; the window and the header join share one hash partitioning
-    on (account_id, transaction_id), so the items are shuffled once.
+    on (account_id, transaction_id), so the items are shuffled once. Without
+    ``orders`` order_date is NULL.
     """
     per_txn = Window.partitionBy("account_id", "transaction_id")
     desc = F.col("description")
@@ -92,21 +111,7 @@ def transaction_view(
         "order_id",
         F.col("description").alias("_header_description"),
     )
-    # Order dates join the headers (one row per transaction) before the items
-    # (several rows per transaction) meet them, so items are shuffled once.
-    order_dates = orders.select(
-        F.col("account_id").alias("_o_account"),
-        F.col("order_id").alias("_o_order"),
-        F.col("close_time").alias("order_date"),
-    )
-    keyed = headers.withColumn("_order_key", spread_null_key(F.col("order_id"), F.col("transaction_id")))
-    dated = keyed.join(
-        order_dates,
-        (keyed["account_id"] == order_dates["_o_account"])
-        & (keyed["_order_key"] == order_dates["_o_order"])
-        & keyed["order_id"].isNotNull(),
-        "left",
-    ).drop("_order_key", "_o_account", "_o_order")
+    dated = headers.withColumn("order_date", F.lit(None)) if orders is None else _with_order_dates(headers, orders)
     with_orders = totals.join(dated, ["account_id", "transaction_id"], "inner").join(
         accounts.select("account_id").distinct(), "account_id", "left_semi"
     )

@@ -50,7 +50,7 @@ def upsert_securities(
     by_key = candidates.groupBy("_key").agg(F.min("symbol").alias("symbol"))
     by_symbol = by_key.groupBy("symbol").agg(F.min("_key").alias("_key"))
     kept = candidates.join(by_symbol, ["symbol", "_key"], "left_semi")
-    created = first_per_key(kept, ["symbol"], [F.col("fetched_at"), F.col("description")]).select(
+    created = first_per_key(kept, ["symbol"], ["fetched_at", "description", "exchange", "asset_type"]).select(
         *SECURITY_COLUMNS
     )
     table = created if existing is None else existing.select(*SECURITY_COLUMNS).unionByName(created)

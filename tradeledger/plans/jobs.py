@@ -23,6 +23,7 @@ from tradeledger.operators import options as opt
 from tradeledger.operators import orders as ords
 from tradeledger.operators import positions as pos
 from tradeledger.operators import reports as rep
+from tradeledger.operators import results as res
 from tradeledger.operators import securities as sec
 from tradeledger.operators import transactions as txn
 from tradeledger.plans.ledger import (
@@ -35,7 +36,7 @@ from tradeledger.plans.ledger import (
     refresh_positions_into,
 )
 from tradeledger.session import cut_lineage, new_workspace
-from tradeledger.sources.ledger_store import ledger_path
+from tradeledger.sources.ledger_store import append_report, ledger_path
 from tradeledger.sources import (
     read_instruments as read_instruments_op,
     read_ledger_table,
@@ -46,6 +47,7 @@ from tradeledger.sources import (
     write_ledger_table as write_ledger_table_op,
 )
 
+FILES_PER_DAY = 4
 REQUEST_AS_OF = dt.datetime(2024, 6, 28, 16, 0, 0)
 
 
@@ -83,9 +85,11 @@ def market_days(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> Da
 # ---------------------------------------------------------------- sources
 
 
-def read_transaction_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted records of landed transaction files."""
-    return read_transaction_files_op(_sources(spark, tables_dir).table("txn_payloads"))
+def read_transaction_files(spark: SparkSession, tables_dir: str, reports: str | None = None) -> DataFrame:
+    """Accepted records of landed transaction files; skipped ones are reported."""
+    src = _sources(spark, tables_dir)
+    append_report(src.read_rejects, "rejects", reports or new_workspace(spark, "files"))
+    return read_transaction_files_op(src.table("txn_payloads"))
 
 
 def resolve_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -314,9 +318,9 @@ def upsert_orders(spark: SparkSession, tables_dir: str, cutoff=DEFAULT_CUTOFF) -
     return ords.order_summary(headers)
 
 
-def refresh_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily refresh of all order pulls into the order and leg tables."""
-    root = new_workspace(spark, "orders")
+def refresh_orders(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Daily refresh of all order pulls into the order and leg tables, with counts per day."""
+    root = root or new_workspace(spark, "orders")
     out = refresh_orders_into(_sources(spark, tables_dir), root)
     return ords.order_summary(ords.order_headers(out["chosen"]))
 
@@ -336,9 +340,9 @@ def apply_position_snapshots(spark: SparkSession, tables_dir: str, cutoff=DEFAUL
     return pos.apply_position_snapshots(history, after)
 
 
-def refresh_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load all snapshots into the positions table."""
-    root = new_workspace(spark, "positions")
+def refresh_positions(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Load all snapshots into the positions table; ignored ones are reported."""
+    root = root or new_workspace(spark, "positions")
     return refresh_positions_into(_sources(spark, tables_dir), root)["positions"]
 
 
@@ -347,27 +351,32 @@ def security_lookup_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _sources(spark, tables_dir).lookup_keys
 
 
-def upsert_securities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Securities table from all instrument lookups."""
-    return sec.upsert_securities(None, _sources(spark, tables_dir).instruments)[0]
+def upsert_securities(spark: SparkSession, tables_dir: str, reports: str | None = None) -> DataFrame:
+    """Securities table from all instrument lookups; each lookup is reported as created or exists."""
+    securities, outcomes = sec.upsert_securities(None, _sources(spark, tables_dir).instruments)
+    append_report(outcomes, "security_outcomes", reports or new_workspace(spark, "securities"))
+    return securities
 
 
-def refresh_securities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Securities from the needed lookups; writes the securities table."""
-    root = new_workspace(spark, "ledger")
-    return write_ledger_table_op(_sources(spark, tables_dir).securities, "securities", root)
+def refresh_securities(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Securities from the needed lookups; writes the securities table and the keys without a response."""
+    src = _sources(spark, tables_dir)
+    root = root or new_workspace(spark, "ledger")
+    append_report(src.missing_securities, "missing_securities", root)
+    return write_ledger_table_op(src.securities, "securities", root)
 
 
 # ----------------------------------------------------------------- reports
 
 
-def _view(src: LedgerSources) -> DataFrame:
-    return rep.transaction_view(src.table("ledger_accounts"), src.headers, src.items, src.orders)
+def _view(src: LedgerSources, order_dates: bool = False) -> DataFrame:
+    orders = src.orders if order_dates else None
+    return rep.transaction_view(src.table("ledger_accounts"), src.headers, src.items, orders)
 
 
 def transaction_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fee-allocating ledger view."""
-    return _view(_sources(spark, tables_dir))
+    return _view(_sources(spark, tables_dir), order_dates=True)
 
 
 def monthly_income(spark: SparkSession, tables_dir: str, excluded: Sequence[str] = rep.DEFAULT_EXCLUDED) -> DataFrame:
@@ -476,45 +485,77 @@ def trader_status_from_payloads(spark: SparkSession, tables_dir: str) -> DataFra
 # ----------------------------------------------------------------- journal
 
 
-def add_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Number unnumbered journal entries in one batch."""
+def add_trades(spark: SparkSession, tables_dir: str, reports: str | None = None) -> DataFrame:
+    """Number unnumbered journal entries in one batch; rejected ones are reported."""
     existing, incoming = jr.split_journal(_sources(spark, tables_dir).table("journal_trades"))
-    trades, _ = jr.add_trades(existing, incoming)
+    trades, rejected = jr.add_trades(existing, incoming)
+    append_report(rejected, "rejected_trades", reports or new_workspace(spark, "journal"))
     return trades.select(*jr.TRADE_SUMMARY)
 
 
-def journal_add_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Number unnumbered journal entries in daily batches; write the trades table."""
+def journal_add_trades(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Number unnumbered journal entries in daily batches; write the trades table and the rejected entries."""
     existing, incoming = jr.split_journal(_sources(spark, tables_dir).table("journal_trades"))
-    trades, _ = jr.add_trades_by_day(existing, incoming)
-    root = new_workspace(spark, "journal")
-    # One write with a folder per batch day: each day's appended entries.
-    trades.write.partitionBy("batch_day").parquet(f"{root}/trades")
+    trades, rejected = jr.add_trades_by_day(existing, incoming)
+    root = root or new_workspace(spark, "journal")
+    append_report(rejected, "rejected_trades", root)
+    # One write with a folder per batch day: each day's appended entries. A day
+    # is spread over a few tasks by trade, so it gives a few files.
+    spread = F.pmod(F.xxhash64("trade_id"), F.lit(FILES_PER_DAY))
+    trades.repartition("batch_day", spread).write.partitionBy("batch_day").parquet(f"{root}/trades")
     stored = spark.read.parquet(f"{root}/trades")
     return stored.select(*jr.TRADE_SUMMARY)
 
 
-def assign_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all assignments as one batch."""
+def assign_transactions(spark: SparkSession, tables_dir: str, reports: str | None = None) -> DataFrame:
+    """Apply all assignments as one batch; rejected ones are reported."""
     src = _sources(spark, tables_dir)
-    updated, _ = jr.assign_transactions(src.headers, src.table("trade_assignments"), src.table("journal_trades"))
+    updated, rejected = jr.assign_transactions(src.headers, src.table("trade_assignments"), src.table("journal_trades"))
+    append_report(rejected, "rejected_assignments", reports or new_workspace(spark, "journal"))
     return updated.select("account_id", "transaction_id", "trade_id")
 
 
-def _assigned(src: LedgerSources) -> DataFrame:
-    updated, _ = jr.assign_transactions(
+def _assigned(src: LedgerSources) -> tuple[DataFrame, DataFrame]:
+    return jr.assign_transactions(
         src.headers, src.table("trade_assignments"), src.table("journal_trades"), batch="assigned_at"
     )
-    return updated.select("account_id", "transaction_id", "trade_id")
 
 
-def journal_assign_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply assignment batches in time order."""
-    return _assigned(_sources(spark, tables_dir))
+def journal_assign_transactions(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Apply assignment batches in time order; write the transactions table and the rejected assignments."""
+    updated, rejected = _assigned(_sources(spark, tables_dir))
+    root = root or new_workspace(spark, "journal")
+    append_report(rejected, "rejected_assignments", root)
+    return write_ledger_table_op(updated, "transactions", root).select("account_id", "transaction_id", "trade_id")
+
+
+def journal_trade_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Result of every journal trade from its assigned transactions."""
+    src = _sources(spark, tables_dir)
+    return res.journal_trade_results(src.table("journal_trades"), _assigned(src)[0])
+
+
+def strategy_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closed trades, winners and total result of every strategy."""
+    strategies = _sources(spark, tables_dir).table("journal_strategies")
+    return res.strategy_scorecard(journal_trade_results(spark, tables_dir), strategies)
+
+
+def realized_gains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gain of every closed quantity, first in first out."""
+    src = _sources(spark, tables_dir)
+    return res.realized_gains(src.headers, txn.transaction_items(src.winners, only=LEG_LOADERS))
+
+
+def reconcile_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbols whose traded quantity differs from the broker's latest holdings."""
+    src = _sources(spark, tables_dir)
+    legs = txn.transaction_items(src.winners, only=LEG_LOADERS)
+    return res.reconcile_positions(src.headers, legs, src.positions, src.snapshots)
 
 
 def _unassigned(src: LedgerSources, account_id: int, search: str | None) -> DataFrame:
-    return jr.unassigned_rows(_view(src), _assigned(src), account_id, search)
+    return jr.unassigned_rows(_view(src), _assigned(src)[0], account_id, search)
 
 
 def unassigned_transactions(

@@ -23,6 +23,7 @@ from tradeledger.operators import positions as pos
 from tradeledger.operators import securities as sec
 from tradeledger.operators import transactions as txn
 from tradeledger.session import cut_lineage, shared
+from tradeledger.sources.ledger_store import append_report
 from tradeledger.sources import (
     account_map,
     append_ledger_table,
@@ -138,6 +139,11 @@ class LedgerSources:
     def securities(self) -> DataFrame:
         return shared(self._securities[0])
 
+    @property
+    def missing_securities(self) -> DataFrame:
+        """Needed lookup keys without a response."""
+        return self._securities[1]
+
     # --------------------------------------------------------------- orders
     @cached_property
     def order_pulls(self) -> DataFrame:
@@ -208,6 +214,23 @@ def append_rejects(raw: DataFrame, amap: DataFrame, root: str) -> None:
     rows.alias("new").join(stored, same, "left_anti").write.mode("append").parquet(path)
 
 
+def append_load_counts(raw: DataFrame, amap: DataFrame, fresh: DataFrame, root: str) -> None:
+    """Record one load's files read and skipped and its new and known transactions."""
+    accepted, _ = read_transaction_records(raw)
+    records = attach_account(accepted, "file_account_number", amap)
+    read = records.agg(F.count_distinct("source_file").alias("files_read"), F.count(F.lit(1)).alias("records"))
+    landed = raw.agg(F.count_distinct("source_file").alias("files"))
+    new = fresh.agg(F.count(F.lit(1)).alias("new_transactions"))
+    # One row each.
+    counts = read.crossJoin(landed).crossJoin(new).select(
+        "files_read",
+        (F.col("files") - F.col("files_read")).alias("files_skipped"),
+        "new_transactions",
+        (F.col("records") - F.col("new_transactions")).alias("skipped_transactions"),
+    )
+    append_report(counts, "loads", root)
+
+
 def load_transaction_batch(
     raw: DataFrame, amap: DataFrame, securities: DataFrame, root: str
 ) -> DataFrame:
@@ -222,6 +245,7 @@ def load_transaction_batch(
     append_new_items(fresh, securities, root)
     append_new_headers(fresh, root)
     append_rejects(raw, amap, root)
+    append_load_counts(raw, amap, fresh, root)
     return fresh
 
 
@@ -254,12 +278,14 @@ def refresh_orders_into(sources: LedgerSources, root: str) -> dict[str, DataFram
     chosen = shared(chosen)
     headers = write_ledger_table(ords.order_headers(chosen), "broker_orders", root)
     legs = write_ledger_table(ords.order_legs(chosen), "order_items", root)
+    append_report(counts, "order_counts", root)
     return {"broker_orders": headers, "order_items": legs, "batch_counts": counts, "chosen": chosen}
 
 
 def refresh_positions_into(sources: LedgerSources, root: str) -> dict[str, DataFrame]:
     """Load all applicable snapshots into the positions table at ``root``."""
     rows, ignored = pos.refresh_positions(sources.snapshots)
+    append_report(ignored, "ignored_snapshots", root)
     return {"positions": write_ledger_table(rows, "positions", root), "ignored": ignored}
 
 

@@ -46,6 +46,11 @@ def append_ledger_table(df: DataFrame, name: str, root: str) -> None:
     conform(df, name).write.mode("append").parquet(ledger_path(root, name))
 
 
+def append_report(df: DataFrame, name: str, root: str) -> None:
+    """Append what a job counted, skipped or rejected to table ``_<name>`` under ``root``."""
+    df.write.mode("append").parquet(ledger_path(root, f"_{name}"))
+
+
 def read_ledger_table(spark: SparkSession, name: str, root: str) -> DataFrame:
     """Load ledger table ``name``; an absent table reads as empty."""
     path = ledger_path(root, name)

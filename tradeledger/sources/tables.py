@@ -23,6 +23,7 @@ PAYLOAD_SCHEMAS: dict[str, str] = {
     "brokerages": "broker_id BIGINT, name STRING",
     "holders": schemas.LEDGER_TABLES["users"],
     "ledger_accounts": schemas.LEDGER_TABLES["accounts"],
+    "journal_strategies": schemas.LEDGER_TABLES["strategies"],
     "journal_trades": schemas.LEDGER_TABLES["trades"] + ", entered_at TIMESTAMP",
 }
 
