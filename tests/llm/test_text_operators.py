@@ -116,10 +116,10 @@ def test_pieces_equal_the_library_and_round_trip():
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     vocabulary = pieces.load_vocabulary(model)
     texts = [*_random_texts(20), "", " ", "  a  b ", "aaaaaaaaaaaa aaa", "日本語\n\n\tx", "<s> <0x0A>", "é ﬁ ①", "=" * 70, "a" * 3000]
-    ids = vocabulary.encode(texts)
+    ids = [i.tolist() for i in vocabulary.encode(texts)]
     assert ids == SentencePieceProcessor(model_file=model).encode(texts)
     assert [vocabulary.decode(i) for i in ids] == texts
-    assert vocabulary.encode([None]) == [[]]
+    assert [i.tolist() for i in vocabulary.encode([None])] == [[]]
 
 
 def test_pseudo_likelihood_prefers_text_in_order(spark):

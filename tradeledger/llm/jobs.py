@@ -85,11 +85,9 @@ def piece_encoded_documents(spark: SparkSession, tables_dir: str, model_file: st
     """
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     vocabulary = pieces.load_vocabulary(model_file or default_piece_model())
-    encoded = pieces.encoded_documents(docs, vocabulary)
-    decoded = pieces.decoded_column(F.col("piece_ids"), vocabulary)
-    return encoded.withColumn("restored", decoded == F.coalesce("text", F.lit(""))).select(
-        "doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "restored"
-    )
+    # One call encodes and decodes; two would encode every text twice.
+    encoded = docs.select("doc_id", pieces.checked_column(F.col("text"), vocabulary).alias("of"))
+    return encoded.select("doc_id", "of.piece_ids", F.size("of.piece_ids").alias("n_pieces"), "of.restored")
 
 
 def default_piece_model() -> str:

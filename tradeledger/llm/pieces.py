@@ -25,7 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-_BATCH_CHARS = 600_000
+_BATCH_CHARS = 300_000
+_TEXTS_TOGETHER = 1000
 _CACHED_UNITS = 300_000
 _NEVER = np.iinfo(np.int64).max
 
@@ -47,7 +48,7 @@ class PieceVocabulary:
     right: np.ndarray
     pairs: np.ndarray  # first piece * size + second piece, sorted
     pair_order: np.ndarray
-    _known: dict[str, tuple[int, ...]] = field(default_factory=dict, repr=False)
+    _known: dict[str, bytes] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
         keys = [self.texts[i] for i in self.matched]
@@ -56,6 +57,8 @@ class PieceVocabulary:
         self._high = np.array([k + "\U0010ffff" for k in keys], dtype=f"<U{self._width}")
         self._length = np.array([len(t) for t in self.texts] + [1])
         self._unit = _unit_pattern(keys)
+        self._is_byte = np.zeros(len(self.texts), dtype=bool)
+        self._is_byte[list(self.byte_of)] = True
 
     def __getstate__(self) -> dict:
         names = ("texts", "byte_ids", "byte_of", "matched", "order", "left", "right", "pairs", "pair_order")
@@ -65,13 +68,16 @@ class PieceVocabulary:
         self.__dict__.update(state, _known={})
         self.__post_init__()
 
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Piece ids of each text; none for NULL and empty texts."""
+        return [ids for at in range(0, len(texts), _TEXTS_TOGETHER) for ids in self._encode(texts[at : at + _TEXTS_TOGETHER])]
+
+    def _encode(self, texts: list[str | None]) -> list[np.ndarray]:
         cut = [self._unit.findall((SPACE + t).replace(" ", SPACE)) if t else [] for t in texts]
         if len(self._known) > _CACHED_UNITS:
             # The units met first are mostly the common ones.
             self._known = dict(islice(self._known.items(), _CACHED_UNITS // 2))
-        new = list(dict.fromkeys(u for units in cut for u in units if u not in self._known))
+        new = list(set().union(*cut).difference(self._known))
         at = 0
         while at < len(new):
             end, size = at, 0
@@ -79,19 +85,20 @@ class PieceVocabulary:
                 size, end = size + len(new[end]), end + 1
             self._known.update(zip(new[at:end], self._match(new[at:end]), strict=True))
             at = end
-        known = self._known
-        return [[i for unit in units for i in known[unit]] for units in cut]
+        return [np.frombuffer(b"".join(map(self._known.__getitem__, units)), dtype=np.int32) for units in cut]
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray | list[int]) -> str:
         """The text that some piece ids stand for."""
-        if any(i in self.byte_of for i in ids):
-            raw = b"".join(bytes([self.byte_of[i]]) if i in self.byte_of else self.texts[i].encode() for i in ids)
+        ids = np.asarray(ids, dtype=np.int64)
+        if self._is_byte[ids].any():
+            raw = b"".join(bytes([self.byte_of[i]]) if i in self.byte_of else self.texts[i].encode() for i in ids.tolist())
             text = raw.decode("utf-8", "replace")
         else:
-            text = "".join([self.texts[i] for i in ids])
+            text = "".join(map(self.texts.__getitem__, ids.tolist()))
         return text.replace(SPACE, " ")[1:]
 
-    def _match(self, units: list[str]) -> list[tuple[int, ...]]:
+    def _match(self, units: list[str]) -> list[bytes]:
+        """Piece ids of each unit, as the bytes of 32-bit numbers."""
         text = "".join(units)
         ends = np.cumsum([len(u) for u in units])
         starts = np.concatenate([[0], ends[:-1]])
@@ -162,18 +169,26 @@ class PieceVocabulary:
             a, b = np.where(undo_a, self.right[a], a), np.where(undo_a, b, self.left[b])
         return apart
 
-    def _walk_back(self, text: str, chosen: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, ...]]:
-        found: list[list[int]] = [[] for _ in starts]
-        chosen, length, unknown = chosen.tolist(), self._length.tolist(), len(self.texts)
-        for ids, start, at in zip(found, starts.tolist(), ends.tolist(), strict=True):
-            while at > start:
-                piece = chosen[at - 1]
-                if piece == unknown:
-                    ids.extend(int(self.byte_ids[x]) for x in reversed(text[at - 1].encode("utf-8", "replace")))
-                else:
-                    ids.append(piece)
-                at -= length[piece]
-        return [tuple(reversed(ids)) for ids in found]
+    def _walk_back(self, text: str, chosen: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        """Follow the chosen pieces from the end of every unit to its start."""
+        last = np.zeros(len(text), dtype=bool)  # whether a piece of the encoding ends there
+        at, start = ends, starts
+        while len(at):
+            last[at - 1] = True
+            at = at - self._length[chosen[at - 1]]
+            open_ = at > start
+            at, start = at[open_], start[open_]
+        place = np.flatnonzero(last)
+        ids, unknown = chosen[place], len(self.texts)
+        if (ids == unknown).any():
+            raw = [text[i].encode("utf-8", "replace") for i in place[ids == unknown].tolist()]
+            times = np.ones(len(ids), dtype=np.int64)
+            times[ids == unknown] = [len(r) for r in raw]
+            ids, place = np.repeat(ids, times), np.repeat(place, times)
+            ids[ids == unknown] = self.byte_ids[np.frombuffer(b"".join(raw), dtype=np.uint8)]
+        packed = ids.astype(np.int32).tobytes()
+        bounds = (4 * np.searchsorted(place, np.concatenate([starts[:1], ends]))).tolist()
+        return [packed[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
 
 def _unit_pattern(pieces: list[str]) -> re.Pattern:
@@ -240,17 +255,29 @@ def encoded_column(text: Column, vocabulary: PieceVocabulary) -> Column:
 
     @F.pandas_udf("array<int>")
     def encoded(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.array(ids, dtype=np.int32) for ids in vocabulary.encode(list(texts))])
+        return pd.Series(vocabulary.encode(list(texts)), dtype=object)
 
     return encoded(text)
 
 
+def checked_column(text: Column, vocabulary: PieceVocabulary) -> Column:
+    """Struct of a text's piece_ids and whether decoding them restores it."""
+
+    @F.pandas_udf("piece_ids array<int>, restored boolean")
+    def checked(texts: pd.Series) -> pd.DataFrame:
+        ids = vocabulary.encode(list(texts))
+        restored = [vocabulary.decode(i) == (t or "") for i, t in zip(ids, texts, strict=True)]
+        return pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "restored": pd.Series(restored, dtype=bool)})
+
+    return checked(text)
+
+
 def decoded_column(ids: Column, vocabulary: PieceVocabulary) -> Column:
     """Text of a column of piece ids."""
 
     @F.pandas_udf("string")
     def decoded(rows: pd.Series) -> pd.Series:
-        return pd.Series([None if ids is None else vocabulary.decode(ids.tolist()) for ids in rows])
+        return pd.Series([None if ids is None else vocabulary.decode(ids) for ids in rows])
 
     return decoded(ids)
 
