@@ -63,3 +63,11 @@ def test_cascade_removes_dependants_and_respects_restrictions(spark):
     )
     assert left_items.count() == 0
     assert {r.account_id for r in next_tables["accounts"].collect()} == {2}
+
+
+def test_a_user_may_not_name_two_strategies_alike(spark):
+    strategies = spark.createDataFrame(
+        [(1, 10, "Wheel"), (2, 10, "Wheel"), (3, 11, "Wheel"), (4, 10, None), (5, 10, None)], "strategy_id bigint, user_id bigint, name string"
+    )
+    found = integ.constraint_violations({"strategies": strategies}, required={})
+    assert [tuple(r) for r in found.collect()] == [("strategies", "duplicate_key", "user_id,name", "10,Wheel")]

@@ -124,3 +124,42 @@ def test_curve_within_metrics(spark, data_dir):
         & ((F.col("curve_low") < F.col("max_loss") - 1e-6) | (F.col("curve_high") > F.col("max_profit") + 1e-6))
     )
     assert bad.count() == 0
+
+
+def _greeks(spark, legs, **market):
+    return [r.asDict() for r in opt.option_quote_greeks(*_strategy(spark, 1, "x", legs, **market)).orderBy("leg_no").collect()]
+
+
+def test_quote_greeks_of_a_known_option(spark):
+    call, put = _greeks(
+        spark, [("call", "long", 100.0, 10.450584, 100, 1), ("put", "short", 100.0, 5.573526, 100, 1)], spot=100.0, t=1.0, vol=None
+    )
+    expected = {"ivol": 0.2, "delta": 0.636831, "gamma": 0.018762, "theta": -6.414028, "vega": 37.524035, "rho": 53.232482}
+    for name, value in expected.items():
+        assert call[name] == pytest.approx(value, abs=2e-6), name
+    assert put["ivol"] == pytest.approx(0.2, abs=1e-6)
+    assert put["delta"] == pytest.approx(call["delta"] - 1, abs=1e-6)
+    assert put["gamma"] == pytest.approx(call["gamma"], abs=1e-6)
+    # Put-call parity: the two differ by S - K exp(-rT), so by its derivatives.
+    discounted = 100 * math.exp(-0.05)
+    assert call["rho"] - put["rho"] == pytest.approx(discounted, abs=1e-4)
+    assert call["theta"] - put["theta"] == pytest.approx(-0.05 * discounted, abs=1e-4)
+
+
+@pytest.mark.parametrize("vol", [0.02, 0.35, 3.0])
+def test_quote_greeks_recover_the_volatility_of_a_price(spark, vol):
+    legs = [(kind, "long", strike, 0.0, 100, 1) for kind in ("call", "put") for strike in (95.0, 100.0, 106.0)]
+    frame, strategies = _strategy(spark, 1, "x", legs, spot=100.0, t=0.5, vol=vol)
+    priced = opt.black_scholes_prices(frame, strategies)
+    quoted = frame.drop("premium").join(priced.withColumnRenamed("price", "premium"), ["strategy_key", "leg_no"])
+    for row in opt.option_quote_greeks(quoted, strategies).collect():
+        assert row["ivol"] == pytest.approx(vol, rel=1e-5)
+
+
+def test_quotes_without_a_volatility_have_no_greeks(spark):
+    below_intrinsic, above_spot = ("call", "long", 50.0, 40.0, 100, 1), ("call", "long", 100.0, 100.0, 100, 1)
+    no_strike, no_premium, unknown = ("put", "long", 0.0, 1.0, 100, 1), ("put", "long", 100.0, None, 100, 1), ("swap", "long", 100.0, 5.0, 100, 1)
+    rows = _greeks(spark, [below_intrinsic, above_spot, no_strike, no_premium, unknown], spot=100.0, t=1.0)
+    rows += _greeks(spark, BUTTERFLY, spot=0.0) + _greeks(spark, BUTTERFLY, t=0.0)
+    assert len(rows) == 13
+    assert all(row[name] is None for row in rows for name in ("ivol", "delta", "gamma", "theta", "vega", "rho"))

@@ -19,7 +19,7 @@ JOBS = (
     "add_trades", "assign_transactions", "journal_assign_transactions", "unassigned_transactions",
     "unassigned_total", "constraint_violations", "leg_payoffs", "payoff_curves",
     "vertical_spread_metrics", "iron_condor_metrics", "iron_butterfly_metrics",
-    "black_scholes_prices", "t0_lines", "strategy_risk_report", "strategy_payoff_report", "load_summary",
+    "black_scholes_prices", "option_quote_greeks", "t0_lines", "strategy_risk_report", "strategy_payoff_report", "load_summary",
 )
 
 

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeledger.schemas import LEDGER_KEYS, LEDGER_PARENTS, LEDGER_REQUIRED
+from tradeledger.schemas import LEDGER_KEYS, LEDGER_PARENTS, LEDGER_REQUIRED, LEDGER_UNIQUE
 
 Parent = tuple[str, tuple[str, ...], str, tuple[str, ...], str]
 
@@ -39,13 +39,14 @@ def constraint_violations(
     keys: Mapping[str, Sequence[str]] = LEDGER_KEYS,
     required: Mapping[str, Sequence[str]] = LEDGER_REQUIRED,
     parents: Sequence[Parent] = LEDGER_PARENTS,
+    unique: Sequence[tuple[str, Sequence[str]]] = LEDGER_UNIQUE,
 ) -> DataFrame:
-    """One row per broken rule and offending key: duplicate primary keys,
-    NULLs in required columns and references to missing parents. A NULL
-    reference is not a missing parent. Only tables present in ``tables``
-    are checked."""
+    """One row per broken rule and offending key: duplicate primary or other
+    unique keys, NULLs in required columns and references to missing parents.
+    A key with a NULL is no duplicate, and a NULL reference is not a missing
+    parent. Only tables present in ``tables`` are checked."""
     parts: list[DataFrame] = []
-    for name, key in keys.items():
+    for name, key in [*keys.items(), *unique]:
         if name not in tables:
             continue
         df = tables[name]

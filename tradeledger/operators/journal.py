@@ -162,20 +162,25 @@ def unassigned_rows(
     return rows.select(*UNASSIGNED_COLUMNS)
 
 
-def _unassigned_order() -> list[Column]:
-    return [F.col("transaction_id").desc_nulls_first()] + [
-        F.col(c).asc_nulls_first() for c in UNASSIGNED_COLUMNS[1:]
+def _unassigned_order(order_by: str, descending: bool) -> list[Column]:
+    if order_by not in UNASSIGNED_COLUMNS:
+        raise ValueError(f"cannot order by {order_by}; choose one of {', '.join(UNASSIGNED_COLUMNS)}")
+    first = F.col(order_by)
+    return [first.desc_nulls_first() if descending else first.asc_nulls_first()] + [
+        F.col(c).asc_nulls_first() for c in UNASSIGNED_COLUMNS if c != order_by
     ]
 
 
-def unassigned_page(rows: DataFrame, offset: int = 0, limit: int | None = None) -> DataFrame:
-    """Rows ordered as the journal page asks (transaction id descending, then
-    the other columns), numbered from 1 before paging, then paged.
+def unassigned_page(
+    rows: DataFrame, offset: int = 0, limit: int | None = None, order_by: str = "transaction_id", descending: bool = True
+) -> DataFrame:
+    """Rows ordered as the journal page asks (``order_by``, then the other
+    columns ascending), numbered from 1 before paging, then paged.
 
     With a limit only the top ``offset + limit`` rows are kept, a distributed
     top-k; without one every row is numbered by a range-partitioned sort.
     """
-    order = _unassigned_order()
+    order = _unassigned_order(order_by, descending)
     if limit is not None:
         top = rows.orderBy(*order).limit(offset + limit)
         # At most offset + limit rows remain, so one ordered window is cheap.

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeledger.operators import calendar as cal
@@ -120,10 +120,11 @@ def select_orders(
     end=None,
     status: str | None = None,
     max_results: int | None = None,
+    accounts: Iterable[str] | None = None,
 ) -> DataFrame:
-    """Order pulls entered in a window."""
+    """Order pulls entered in a window, of all accounts or the given account numbers."""
     raw = _sources(spark, tables_dir).table("order_payloads")
-    return select_orders_op(raw, as_of, days, start, end, status, max_results)
+    return select_orders_op(raw, as_of, days, start, end, status, max_results, accounts)
 
 
 def read_position_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,58 +224,42 @@ def load_summary(spark: SparkSession, tables_dir: str, cutoff=DEFAULT_CUTOFF) ->
     """Counts for the run loading everything at or after cutoff onto a ledger
     holding everything before it."""
     src = _sources(spark, tables_dir)
-    at = F.lit(cutoff)
-    raw = src.table("txn_payloads")
-    incoming_files = raw.filter(F.col("landed_at") >= at).select("source_file").distinct()
-    read_files = src.records.filter(F.col("landed_at") >= at).select("source_file").distinct()
-    incoming_records = src.records.filter(F.col("landed_at") >= at)
-    stored_keys = src.records.filter(F.col("landed_at") < at).select("account_id", "activityId")
-    fresh = txn.new_transactions(incoming_records, stored_keys)
-    stored_orders, incoming_orders = ords.split_at(src.order_pulls, cutoff)
-    changes = ords.classify_order_changes(stored_orders, incoming_orders)
-    snaps = src.snapshots.filter((F.col("snapshot_at") >= at) & F.col("applicable"))
-
-    def metric(df: DataFrame, name: str, value=None) -> DataFrame:
-        agg = F.count(F.lit(1)) if value is None else F.coalesce(F.sum(value), F.lit(0))
-        return df.agg(agg.cast("bigint").alias("value")).withColumn("metric", F.lit(name))
-
-    parts = [
-        metric(read_files, "files_read"),
-        metric(incoming_files.join(read_files, "source_file", "left_anti"), "files_skipped"),
-        metric(fresh, "new_transactions"),
-        metric(incoming_records, "_incoming_records"),
-        metric(changes.filter(F.col("change") == "new"), "new_orders"),
-        metric(changes.filter(F.col("change") == "updated"), "updated_orders"),
-        metric(changes.filter(F.col("change") == "skipped"), "skipped_orders"),
-        metric(snaps, "positions", F.col("holdings")),
-    ]
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
-    wide = long.agg(
-        *[
-            F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m)
-            for m in (
-                "files_read",
-                "files_skipped",
-                "new_transactions",
-                "_incoming_records",
-                "new_orders",
-                "updated_orders",
-                "skipped_orders",
-                "positions",
-            )
-        ]
+    incoming = F.col("landed_at") >= F.lit(cutoff)
+    landed = src.table("txn_payloads").filter(incoming).select("source_file").distinct()
+    per_key = src.records.groupBy("account_id", "activityId").agg(
+        F.count_if(incoming).alias("records"), F.bool_or(~incoming).alias("stored")
     )
-    return wide.select(
-        "files_read",
-        "files_skipped",
-        "new_transactions",
-        (F.col("_incoming_records") - F.col("new_transactions")).alias("skipped_transactions"),
-        "new_orders",
-        "updated_orders",
-        "skipped_orders",
-        "positions",
+    read = src.records.filter(incoming).select("source_file").distinct()
+    changes = ords.classify_order_changes(*ords.split_at(src.order_pulls, cutoff))
+    snaps = src.snapshots.filter((F.col("snapshot_at") >= F.lit(cutoff)) & F.col("applicable"))
+
+    def change(kind: str) -> Column:
+        return F.count_if(F.col("change") == kind)
+
+    is_new = ~F.col("stored") & (F.col("records") > 0)
+    # One row each.
+    return (
+        landed.agg(F.count(F.lit(1)).alias("files"))
+        .crossJoin(read.agg(F.count(F.lit(1)).alias("files_read")))
+        .crossJoin(
+            per_key.agg(F.count_if(is_new).alias("new_transactions"), F.coalesce(F.sum("records"), F.lit(0)).alias("records"))
+        )
+        .crossJoin(
+            changes.agg(
+                change("new").alias("new_orders"), change("updated").alias("updated_orders"), change("skipped").alias("skipped_orders")
+            )
+        )
+        .crossJoin(snaps.agg(F.coalesce(F.sum("holdings"), F.lit(0)).cast("bigint").alias("positions")))
+        .select(
+            "files_read",
+            (F.col("files") - F.col("files_read")).alias("files_skipped"),
+            "new_transactions",
+            (F.col("records") - F.col("new_transactions")).alias("skipped_transactions"),
+            "new_orders",
+            "updated_orders",
+            "skipped_orders",
+            "positions",
+        )
     )
 
 
@@ -559,11 +544,18 @@ def _unassigned(src: LedgerSources, account_id: int, search: str | None) -> Data
 
 
 def unassigned_transactions(
-    spark: SparkSession, tables_dir: str, account_id: int = 1, search: str | None = "put", offset: int = 20, limit: int | None = 50
+    spark: SparkSession,
+    tables_dir: str,
+    account_id: int = 1,
+    search: str | None = "put",
+    offset: int = 20,
+    limit: int | None = 50,
+    order_by: str = "transaction_id",
+    descending: bool = True,
 ) -> DataFrame:
-    """One page of an account's unassigned ledger rows."""
+    """One page of an account's unassigned ledger rows, sorted by a column of choice."""
     src = _sources(spark, tables_dir)
-    return jr.unassigned_page(_unassigned(src, account_id, search), offset, limit)
+    return jr.unassigned_page(_unassigned(src, account_id, search), offset, limit, order_by, descending)
 
 
 def unassigned_transactions_display(
@@ -725,6 +717,11 @@ def black_scholes_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return opt.black_scholes_prices(*_strategies(spark, tables_dir))
 
 
+def option_quote_greeks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Implied volatility and greeks of every leg from its quoted premium."""
+    return opt.option_quote_greeks(*_strategies(spark, tables_dir))
+
+
 def t0_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Today's model P/L of every strategy over its grid."""
     return opt.t0_lines(*_strategies(spark, tables_dir))

@@ -158,6 +158,9 @@ LEDGER_KEYS: dict[str, tuple[str, ...]] = {
     "securities": ("symbol",),
 }
 
+# Keys that must be unique beside the primary ones.
+LEDGER_UNIQUE: tuple[tuple[str, tuple[str, ...]], ...] = (("strategies", ("user_id", "name")),)
+
 LEDGER_REQUIRED: dict[str, tuple[str, ...]] = {
     "brokers": ("name",),
     "users": ("first_name", "last_name", "email", "phone", "address", "city", "state", "zip", "country"),

@@ -73,9 +73,10 @@ def select_orders(
     end: dt.date | str | None = None,
     status: str | None = None,
     max_results: int | None = None,
+    accounts: Iterable[str] | None = None,
 ) -> DataFrame:
-    """Order pulls entered inside a window, optionally by status and capped per
-    account to the newest ``max_results``."""
+    """Order pulls entered inside a window, optionally by status and account
+    number, and capped per account to the newest ``max_results``."""
     lo, hi = request_window(as_of, days, start, end)
     out = (
         raw.withColumn("entered_time", wall_clock_time("enteredTime"))
@@ -83,6 +84,8 @@ def select_orders(
     )
     if status is not None:
         out = out.filter(F.col("status") == F.lit(status))
+    if accounts is not None:
+        out = out.filter(F.col("accountNumber").isin(list(accounts)))
     # Copies are equal, so they can go after the filters, which keeps the shuffle small.
     out = out.dropDuplicates(["orderId", "pulled_at"])
     if max_results is not None:
