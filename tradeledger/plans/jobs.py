@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -237,29 +238,24 @@ def load_summary(spark: SparkSession, tables_dir: str, cutoff=DEFAULT_CUTOFF) ->
         return F.count_if(F.col("change") == kind)
 
     is_new = ~F.col("stored") & (F.col("records") > 0)
-    # One row each.
-    return (
-        landed.agg(F.count(F.lit(1)).alias("files"))
-        .crossJoin(read.agg(F.count(F.lit(1)).alias("files_read")))
-        .crossJoin(
-            per_key.agg(F.count_if(is_new).alias("new_transactions"), F.coalesce(F.sum("records"), F.lit(0)).alias("records"))
-        )
-        .crossJoin(
-            changes.agg(
-                change("new").alias("new_orders"), change("updated").alias("updated_orders"), change("skipped").alias("skipped_orders")
-            )
-        )
-        .crossJoin(snaps.agg(F.coalesce(F.sum("holdings"), F.lit(0)).cast("bigint").alias("positions")))
-        .select(
-            "files_read",
-            (F.col("files") - F.col("files_read")).alias("files_skipped"),
-            "new_transactions",
-            (F.col("records") - F.col("new_transactions")).alias("skipped_transactions"),
-            "new_orders",
-            "updated_orders",
-            "skipped_orders",
-            "positions",
-        )
+    counts = [
+        landed.agg(F.count(F.lit(1)).alias("files")),
+        read.agg(F.count(F.lit(1)).alias("files_read")),
+        per_key.agg(F.count_if(is_new).alias("new_transactions"), F.coalesce(F.sum("records"), F.lit(0)).alias("records")),
+        changes.agg(*(change(kind).alias(f"{kind}_orders") for kind in ("new", "updated", "skipped"))),
+        snaps.agg(F.coalesce(F.sum("holdings"), F.lit(0)).cast("bigint").alias("positions")),
+    ]
+    # One row each, with columns of its own.
+    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts)
+    return merged.agg(*(F.max(c).alias(c) for c in merged.columns)).select(
+        "files_read",
+        (F.col("files") - F.col("files_read")).alias("files_skipped"),
+        "new_transactions",
+        (F.col("records") - F.col("new_transactions")).alias("skipped_transactions"),
+        "new_orders",
+        "updated_orders",
+        "skipped_orders",
+        "positions",
     )
 
 
