@@ -95,6 +95,18 @@ def test_quality_model_separates_held_out_rows(spark):
     assert quality.fit_quality_model(docs, labels.limit(0)).scored(docs, name="found").filter("found < 0.99").count() == 0
 
 
+def test_commonest_words_fill_the_last_places_from_ties(spark):
+    often = [("en", f"often{i}", 1000 + i) for i in range(50)]
+    once = [("en", f"once{i}", 1) for i in range(4000)]
+    rows = [*often, *once, *(("fr", f"rare{i}", 1) for i in range(30))]
+    counts = spark.createDataFrame(rows, "lang string, word string, n long")
+    kept = {(r["lang"], r["word"]) for r in language._commonest_words(counts, limit=1050).collect()}
+    assert {("en", word) for _, word, _ in often} <= kept  # the common ones all stay
+    assert sum(lang == "fr" for lang, _ in kept) == 30  # so do all words of a small vocabulary
+    assert 850 < sum(word.startswith("once") for _, word in kept) < 1150
+    assert language._commonest_words(counts, limit=50).filter("word like 'once%'").count() == 0
+
+
 def test_language_of_known_and_unseen_words(spark):
     rows = [(i, "the cat and the dog with thing", "en") for i in range(30)] + [(i, "der hund und die katze mit ding", "de") for i in range(30, 60)]
     model = language.fit_language_model(spark.createDataFrame([*rows, (99, None, "en"), (98, "x", None)], "doc_id long, text string, lang string"))
