@@ -163,3 +163,13 @@ def test_quotes_without_a_volatility_have_no_greeks(spark):
     rows += _greeks(spark, BUTTERFLY, spot=0.0) + _greeks(spark, BUTTERFLY, t=0.0)
     assert len(rows) == 13
     assert all(row[name] is None for row in rows for name in ("ivol", "delta", "gamma", "theta", "vega", "rho"))
+
+
+def test_todays_profit_of_a_long_call_and_a_short_put(spark):
+    legs = [("call", "long", 100.0, 1.0, 100, 2), ("put", "short", 100.0, 1.0, 100, 1)]
+    frame, strategies = _strategy(spark, 1, "x", legs, t=1.0, low=100.0, high=110.0, points=1)
+    strategies = strategies.withColumn("initial_cost", F.lit(10.0))
+    (row,) = opt.t0_lines(frame, strategies).collect()
+    # 2 x 100 calls at 10.450584, less 100 puts at 5.573526 and the cost of 10.
+    assert (row["i"], row["price"]) == (0, 100.0)
+    assert row["value"] == pytest.approx(1522.7642, abs=1e-3)
