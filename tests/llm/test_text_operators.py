@@ -206,6 +206,15 @@ def test_reworded_benchmark_questions_are_found(spark):
     assert found == {(20, 1), (21, 1)}
 
 
+def test_benchmark_question_is_found_beside_another_version_of_it(spark):
+    item = "If a farmer called Anna sells 12 apples and then Anna buys 30 kg of pears, how many fruits does the farmer own after that long day?"
+    other = item.replace("Anna", "Peter").replace("12", "45").replace("30", "7")
+    mixed = item.replace("called Anna", "called Peter").replace("then Anna", "then Maria")
+    rows = [(1, f"{item} {other}"), (2, f"{mixed} {_random_texts(1)[0]} {item}"), (3, mixed)]
+    found = decontamination.benchmark_matches(_docs(spark, rows), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == {1, 2}
+
+
 def test_one_row_of_each_near_duplicate_group_stays(spark):
     one, two, three = _random_texts(3, seed=5)
     rows = [(4, one), (2, one), (2, two), (None, three), (None, three), (9, None), (8, " "), (2, one)]

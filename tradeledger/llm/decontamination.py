@@ -4,7 +4,9 @@ Numbers, units and names are replaced by typed placeholders, which leaves the
 template of a text. Windows of template words are matched by hash between
 benchmark items and documents. An item counts as found in a document when
 enough of its windows occur there and the replaced values are consistent: each
-value of the item stands for one value in the document throughout.
+value of the item stands for one value throughout. Both are judged for each place
+of the document where the item may occur, so other versions of the question
+elsewhere in the text do not hide it.
 
 Everything runs as DataFrame expressions.
 """
@@ -86,7 +88,27 @@ def benchmark_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     found = hits.groupBy("doc_id", "item_id").agg((F.count_distinct("window") / F.max("windows")).alias("share"))
     found = written(found.filter(F.col("share") >= FOUND_SHARE), "benchmark-found")
-    return found.join(_inconsistent(hits, found, texts, items), ["doc_id", "item_id"], "left_anti")
+
+    pair = ["doc_id", "item_id"]
+    placed = hits.join(found, pair, "left_semi").withColumn("place", F.explode(_places()))
+    whole = placed.groupBy(*pair, "place").agg((F.count_distinct("window") / F.max("windows")).alias("share"))
+    placed = placed.join(whole.filter(F.col("share") >= FOUND_SHARE), [*pair, "place"], "left_semi")
+    placed = written(placed, "benchmark-places")
+    consistent = placed.select(*pair, "place").distinct().join(_inconsistent(placed, texts, items), [*pair, "place"], "left_anti")
+    return found.join(consistent, pair, "left_semi")
+
+
+def _places() -> Column:
+    """Places of a document that a matching window may belong to, told by where its item would start.
+
+    These are the exact start; two overlapping ranges of starts, for copies with
+    some words added or missing; and the whole document, for scattered parts.
+    """
+    start = F.col("doc_at") - F.col("item_at")
+    step = F.ceil(F.col("windows") / 4)
+    near = F.floor(start / step)
+    places = [("exact", start), ("near", near), ("near", near - 1), ("document", F.lit(0))]
+    return F.array(*(F.struct(F.lit(kind).alias("kind"), at.cast("bigint").alias("at")) for kind, at in places))
 
 
 def _marked(texts: DataFrame, key: str, at: str, value: str) -> DataFrame:
@@ -95,17 +117,16 @@ def _marked(texts: DataFrame, key: str, at: str, value: str) -> DataFrame:
     return words.filter(F.substring(value, 1, 1).isin(_NUMBER, _UNIT, _NAME))
 
 
-def _inconsistent(hits: DataFrame, found: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Found pairs whose replaced values do not correspond one to one."""
-    aligned = hits.join(found, ["doc_id", "item_id"], "left_semi").select(
-        "doc_id", "item_id", "doc_at", "item_at", F.explode(F.sequence(F.lit(0), F.lit(WINDOW_WORDS - 1))).alias("i")
-    )
-    aligned = aligned.select("doc_id", "item_id", (F.col("doc_at") + F.col("i")).alias("doc_at"), (F.col("item_at") + F.col("i")).alias("item_at")).distinct()
+def _inconsistent(placed: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Places (doc_id, item_id, place) whose replaced values do not correspond one to one."""
+    place = ["doc_id", "item_id", "place"]
+    aligned = placed.select(*place, "doc_at", "item_at", F.explode(F.sequence(F.lit(0), F.lit(WINDOW_WORDS - 1))).alias("i"))
+    aligned = aligned.select(*place, (F.col("doc_at") + F.col("i")).alias("doc_at"), (F.col("item_at") + F.col("i")).alias("item_at")).distinct()
     item_values = _marked(items.select("item_id", "text"), "item_id", "item_at", "item_value")
-    doc_values = _marked(docs.join(found.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id", "doc_at", "doc_value")
+    doc_values = _marked(docs.join(placed.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id", "doc_at", "doc_value")
     pairs = aligned.join(item_values, ["item_id", "item_at"]).join(doc_values, ["doc_id", "doc_at"])
-    counted = pairs.groupBy("doc_id", "item_id", "item_value", "doc_value").agg(F.count(F.lit(1)).alias("n"))
-    by_value = counted.groupBy("doc_id", "item_id", "item_value").agg(F.max("n").alias("agreeing"), F.sum("n").alias("n"))
+    counted = pairs.groupBy(*place, "item_value", "doc_value").agg(F.count(F.lit(1)).alias("n"))
+    by_value = counted.groupBy(*place, "item_value").agg(F.max("n").alias("agreeing"), F.sum("n").alias("n"))
     by_value = by_value.filter("n > 1")  # a value that occurs once cannot contradict itself
-    total = by_value.groupBy("doc_id", "item_id").agg((F.sum("agreeing") / F.sum("n")).alias("consistent"))
-    return total.filter(F.col("consistent") < CONSISTENT_SHARE).select("doc_id", "item_id")
+    total = by_value.groupBy(*place).agg((F.sum("agreeing") / F.sum("n")).alias("consistent"))
+    return total.filter(F.col("consistent") < CONSISTENT_SHARE).select(*place)
