@@ -215,6 +215,14 @@ def test_benchmark_question_is_found_beside_another_version_of_it(spark):
     assert {r.doc_id for r in found.collect()} == {1, 2}
 
 
+def test_names_at_the_start_of_sentences_may_change(spark):
+    item = "Tom has 3 apples. Tom buys 4 more apples at the market. How many apples does Tom have now?"
+    mixed = item.replace("Tom has", "Anna has").replace("Tom buys", "Maria buys")
+    rows = [(1, item), (2, item.replace("Tom", "Anna")), (3, mixed), (4, item.lower().replace("tom", "Tom")), (5, f"Question: {item}")]
+    found = decontamination.benchmark_matches(_docs(spark, rows), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == {1, 2, 4, 5}
+
+
 def test_one_row_of_each_near_duplicate_group_stays(spark):
     one, two, three = _random_texts(3, seed=5)
     rows = [(4, one), (2, one), (2, two), (None, three), (None, three), (9, None), (8, " "), (2, one)]

@@ -8,6 +8,10 @@ value of the item stands for one value throughout. Both are judged for each plac
 of the document where the item may occur, so other versions of the question
 elsewhere in the text do not hide it.
 
+Whether the capitalised first word of a sentence is a name cannot be told from
+the word. So texts are read in two ways, with such words as they stand and with
+all of them replaced, and an item counts as found if either reading matches.
+
 Everything runs as DataFrame expressions.
 """
 
@@ -28,26 +32,28 @@ UNITS = (
     "mm|cm|m|km|inches|inch|feet|ft|yards|miles|mile|mg|g|kg|tons|pounds|lbs|ounces|oz|ml|l|litres|liters|gallons|"
     "seconds|minutes|hours|hour|days|day|weeks|months|years|dollars|cents|euros|usd|eur|percent|mph|kmh|degrees"
 )
-# A mark before a word says what it is: number, unit or name.
-_NUMBER, _UNIT, _NAME = "\u0001", "\u0002", "\u0003"
+# A mark before a word says what it is: number, unit, name, or a capitalised word that may be a name.
+_NUMBER, _UNIT, _NAME, _FIRST = "\u0001", "\u0002", "\u0003", "\u0004"
 
 
 def marked_words(text: Column) -> Column:
     """Lower-case words of a text, those to be replaced with a leading mark.
 
-    A name is a capitalised word right after a word or comma, so not the start
-    of a sentence.
+    A name is a capitalised word right after a word or comma. Elsewhere, as at
+    the start of a sentence, a capitalised word may be a name.
     """
-    text = F.regexp_replace(F.coalesce(text, F.lit("")), f"[{_NUMBER}{_UNIT}{_NAME}]", " ")
+    text = F.regexp_replace(F.coalesce(text, F.lit("")), f"[{_NUMBER}{_UNIT}{_NAME}{_FIRST}]", " ")
     text = F.regexp_replace(text, r"(?<=[\p{L}\p{N}],? )(\p{Lu}\p{Ll}+)", f"{_NAME}$1")
+    text = F.regexp_replace(text, rf"(?<![\p{{L}}\p{{N}}{_NAME}])(\p{{Lu}}\p{{Ll}}+)", f"{_FIRST}$1")
     text = F.regexp_replace(F.lower(text), rf"(?<![\p{{L}}\p{{N}}])(\d+(?:[.,]\d+)*)(?:\s?({UNITS})(?![\p{{L}}\p{{N}}]))?", f" {_NUMBER}$1 {_UNIT}$2 ")
     text = F.regexp_replace(text, f"{_UNIT} ", " ")
-    return F.split(F.regexp_replace(F.trim(F.regexp_replace(text, rf"[^\p{{L}}\p{{N}}{_NUMBER}{_UNIT}{_NAME}]+", " ")), r"(?<=\d) (?=\d)", "."), " ")
+    return F.split(F.regexp_replace(F.trim(F.regexp_replace(text, rf"[^\p{{L}}\p{{N}}{_NUMBER}{_UNIT}{_NAME}{_FIRST}]+", " ")), r"(?<=\d) (?=\d)", "."), " ")
 
 
-def template_words(marked: Column) -> Column:
-    """The words with every marked one reduced to its mark."""
-    return F.split(F.regexp_replace(F.array_join(marked, " "), f"([{_NUMBER}{_UNIT}{_NAME}])[^ ]+", "$1"), " ")
+def template_words(marked: Column, first_words: bool = False) -> Column:
+    """The words with every marked one reduced to its mark; first words of sentences stay unless ``first_words``."""
+    joined = F.translate(F.array_join(marked, " "), _FIRST, _NAME if first_words else "")
+    return F.split(F.regexp_replace(joined, f"([{_NUMBER}{_UNIT}{_NAME}])[^ ]+", "$1"), " ")
 
 
 def _windows(words: Column) -> Column:
@@ -58,18 +64,28 @@ def _windows(words: Column) -> Column:
 
 
 def benchmark_windows(items: DataFrame) -> DataFrame:
-    """Windows of every item (item_id, item_at, window, windows in the item).
+    """Windows of every item in both readings (item_id, first_words, item_at, window, windows in the reading).
 
     Repeated items and windows that hold hardly any literal word are left out.
     """
     texts = items.select("item_id", "text").filter("item_id is not null").distinct()
-    words = texts.select("item_id", template_words(marked_words(F.col("text"))).alias("words"))
-    listed = words.select("item_id", "words", F.posexplode(_windows(F.col("words"))).alias("item_at", "window"))
+    marked = texts.select("item_id", marked_words(F.col("text")).alias("marked"))
+    readings = F.array(*(F.struct(F.lit(first).alias("first_words"), template_words(F.col("marked"), first).alias("words")) for first in (False, True)))
+    words = marked.select("item_id", F.explode(readings).alias("reading")).select("item_id", "reading.*")
+    listed = words.select("item_id", "first_words", "words", F.posexplode(_windows(F.col("words"))).alias("item_at", "window"))
     inside = F.slice("words", F.col("item_at") + 1, WINDOW_WORDS)
     literal = F.size(F.filter(inside, lambda w: ~w.isin(_NUMBER, _UNIT, _NAME)))
-    useful = listed.filter(literal >= LITERAL_WORDS).select("item_id", "item_at", "window")
-    totals = useful.groupBy("item_id").agg(F.count_distinct("window").alias("windows"))
-    return useful.join(totals, "item_id")
+    useful = listed.filter(literal >= LITERAL_WORDS).select("item_id", "first_words", "item_at", "window")
+    totals = useful.groupBy("item_id", "first_words").agg(F.count_distinct("window").alias("windows"))
+    return useful.join(totals, ["item_id", "first_words"])
+
+
+def _document_windows(texts: DataFrame) -> DataFrame:
+    """Windows of documents (doc_id, doc_at, window); two at a place where the readings differ."""
+    marked = texts.select("doc_id", marked_words(F.col("text")).alias("marked"))
+    words = marked.select("doc_id", *(template_words(F.col("marked"), first).alias(f"words{first:d}") for first in (False, True)))
+    both = words.select("doc_id", F.posexplode(F.arrays_zip(_windows(F.col("words0")).alias("a"), _windows(F.col("words1")).alias("b"))).alias("doc_at", "of"))
+    return both.select("doc_id", "doc_at", F.explode(F.array_distinct(F.array("of.a", "of.b"))).alias("window"))
 
 
 def benchmark_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -82,20 +98,18 @@ def benchmark_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
     wanted = written(benchmark_windows(items), "benchmark-windows")
     bounded = wanted.count() <= BROADCAST_WINDOWS
     texts = docs.select("doc_id", "text").filter("doc_id is not null and text is not null")
-    words = texts.select("doc_id", template_words(marked_words(F.col("text"))).alias("words"))
-    listed = words.select("doc_id", F.posexplode(_windows(F.col("words"))).alias("doc_at", "window"))
-    hits = written(listed.join(F.broadcast(wanted) if bounded else wanted, "window"), "benchmark-hits")
+    hits = written(_document_windows(texts).join(F.broadcast(wanted) if bounded else wanted, "window"), "benchmark-hits")
 
-    found = hits.groupBy("doc_id", "item_id").agg((F.count_distinct("window") / F.max("windows")).alias("share"))
+    reading = ["doc_id", "item_id", "first_words"]
+    found = hits.groupBy(*reading).agg((F.count_distinct("window") / F.max("windows")).alias("share"))
     found = written(found.filter(F.col("share") >= FOUND_SHARE), "benchmark-found")
 
-    pair = ["doc_id", "item_id"]
-    placed = hits.join(found, pair, "left_semi").withColumn("place", F.explode(_places()))
-    whole = placed.groupBy(*pair, "place").agg((F.count_distinct("window") / F.max("windows")).alias("share"))
-    placed = placed.join(whole.filter(F.col("share") >= FOUND_SHARE), [*pair, "place"], "left_semi")
+    placed = hits.join(found, reading, "left_semi").withColumn("place", F.explode(_places()))
+    whole = placed.groupBy(*reading, "place").agg((F.count_distinct("window") / F.max("windows")).alias("share"))
+    placed = placed.join(whole.filter(F.col("share") >= FOUND_SHARE), [*reading, "place"], "left_semi")
     placed = written(placed, "benchmark-places")
-    consistent = placed.select(*pair, "place").distinct().join(_inconsistent(placed, texts, items), [*pair, "place"], "left_anti")
-    return found.join(consistent, pair, "left_semi")
+    consistent = placed.select(*reading, "place").distinct().join(_inconsistent(placed, texts, items), [*reading, "place"], "left_anti")
+    return found.join(consistent, reading, "left_semi").groupBy("doc_id", "item_id").agg(F.max("share").alias("share"))
 
 
 def _places() -> Column:
@@ -112,19 +126,22 @@ def _places() -> Column:
 
 
 def _marked(texts: DataFrame, key: str, at: str, value: str) -> DataFrame:
-    """Replaced values of texts with their position."""
+    """Values of texts that some reading replaces, with their position and whether only one with ``first_words`` does."""
     words = texts.distinct().select(key, F.posexplode(marked_words(F.col("text"))).alias(at, value))
-    return words.filter(F.substring(value, 1, 1).isin(_NUMBER, _UNIT, _NAME))
+    mark = F.substring(value, 1, 1)
+    words = words.filter(mark.isin(_NUMBER, _UNIT, _NAME, _FIRST))
+    return words.select(key, at, F.translate(value, _FIRST, _NAME).alias(value), (mark == _FIRST).alias("first"))
 
 
 def _inconsistent(placed: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Places (doc_id, item_id, place) whose replaced values do not correspond one to one."""
-    place = ["doc_id", "item_id", "place"]
+    """Places (doc_id, item_id, first_words, place) whose replaced values do not correspond one to one."""
+    place = ["doc_id", "item_id", "first_words", "place"]
     aligned = placed.select(*place, "doc_at", "item_at", F.explode(F.sequence(F.lit(0), F.lit(WINDOW_WORDS - 1))).alias("i"))
     aligned = aligned.select(*place, (F.col("doc_at") + F.col("i")).alias("doc_at"), (F.col("item_at") + F.col("i")).alias("item_at")).distinct()
     item_values = _marked(items.select("item_id", "text"), "item_id", "item_at", "item_value")
-    doc_values = _marked(docs.join(placed.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id", "doc_at", "doc_value")
-    pairs = aligned.join(item_values, ["item_id", "item_at"]).join(doc_values, ["doc_id", "doc_at"])
+    doc_values = _marked(docs.join(placed.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id", "doc_at", "doc_value").drop("first")
+    replaced = aligned.join(item_values, ["item_id", "item_at"]).filter(F.col("first_words") | ~F.col("first"))
+    pairs = replaced.join(doc_values, ["doc_id", "doc_at"])
     counted = pairs.groupBy(*place, "item_value", "doc_value").agg(F.count(F.lit(1)).alias("n"))
     by_value = counted.groupBy(*place, "item_value").agg(F.max("n").alias("agreeing"), F.sum("n").alias("n"))
     by_value = by_value.filter("n > 1")  # a value that occurs once cannot contradict itself
