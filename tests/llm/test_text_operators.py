@@ -223,6 +223,14 @@ def test_names_at_the_start_of_sentences_may_change(spark):
     assert {r.doc_id for r in found.collect()} == {1, 2, 4, 5}
 
 
+def test_short_and_numeric_benchmark_questions_are_found_exactly(spark):
+    texts = ["Who wrote Hamlet?", "Compute 15 * 3 + 8.", "What is 12 + 30 - 7 * 4?", "1 2 3 4 5 6 7 8", " ? "]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    rows = [*ODD, (10, f"So: {texts[0]} {texts[1]}"), (11, f"{texts[2]} Yes, {texts[3]} 9"), (12, "Who wrote Faust? Compute 15 * 3 + 9. 1 2 3 4 5 6 7 9"), (13, texts[0])]
+    found = {(r.doc_id, r.item_id, r.share) for r in decontamination.benchmark_matches(_docs(spark, rows), items).collect()}
+    assert found == {(10, 0, 1.0), (10, 1, 1.0), (11, 2, 1.0), (11, 3, 1.0), (13, 0, 1.0)}
+
+
 def test_one_row_of_each_near_duplicate_group_stays(spark):
     one, two, three = _random_texts(3, seed=5)
     rows = [(4, one), (2, one), (2, two), (None, three), (None, three), (9, None), (8, " "), (2, one)]

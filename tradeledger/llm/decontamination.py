@@ -12,6 +12,9 @@ Whether the capitalised first word of a sentence is a name cannot be told from
 the word. So texts are read in two ways, with such words as they stand and with
 all of them replaced, and an item counts as found if either reading matches.
 
+An item without a useful window, because it is short or nearly all numbers and
+names, is found where its exact words occur in order, values included.
+
 Everything runs as DataFrame expressions.
 """
 
@@ -91,9 +94,9 @@ def _document_windows(texts: DataFrame) -> DataFrame:
 def benchmark_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Benchmark items found in documents: doc_id, item_id, share of its windows found.
 
-    ``docs`` needs doc_id and text, ``items`` item_id and text. NULL and short
-    texts match nothing, rows without an id are passed over, and repeated rows
-    give one match. An item of fewer than five words is never found.
+    ``docs`` needs doc_id and text, ``items`` item_id and text. NULL and texts
+    without words match nothing, rows without an id are passed over, and
+    repeated rows give one match.
     """
     wanted = written(benchmark_windows(items), "benchmark-windows")
     bounded = wanted.count() <= BROADCAST_WINDOWS
@@ -109,7 +112,41 @@ def benchmark_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
     placed = placed.join(whole.filter(F.col("share") >= FOUND_SHARE), [*reading, "place"], "left_semi")
     placed = written(placed, "benchmark-places")
     consistent = placed.select(*reading, "place").distinct().join(_inconsistent(placed, texts, items), [*reading, "place"], "left_anti")
-    return found.join(consistent, reading, "left_semi").groupBy("doc_id", "item_id").agg(F.max("share").alias("share"))
+    found = found.join(consistent, reading, "left_semi").select("doc_id", "item_id", "share")
+    exact = _exact_matches(texts, items, wanted)
+    return (found if exact is None else found.unionByName(exact)).groupBy("doc_id", "item_id").agg(F.max("share").alias("share"))
+
+
+def _plain_words(text: Column) -> Column:
+    """Lower-case words of a text with numbers, units and names as they stand."""
+    return F.filter(F.transform(marked_words(text), lambda w: F.translate(w, _NUMBER + _UNIT + _NAME + _FIRST, "")), lambda w: w != "")
+
+
+def _exact_matches(texts: DataFrame, items: DataFrame, windows: DataFrame) -> DataFrame | None:
+    """Documents that hold all words of an item without a useful window, in order; None without such items.
+
+    The first words of an item, at most a window, are matched by hash; then the
+    whole item is compared.
+    """
+    rest = items.select("item_id", _plain_words(F.col("text")).alias("item_words")).filter("item_id is not null and size(item_words) > 0").distinct()
+    rest = rest.join(windows.select("item_id").distinct(), "item_id", "left_anti")
+    rest = written(rest.withColumn("start", F.xxhash64(F.slice("item_words", 1, WINDOW_WORDS))), "benchmark-short-items")
+    # At most WINDOW_WORDS numbers.
+    sizes = [n for (n,) in rest.select(F.least(F.size("item_words"), F.lit(WINDOW_WORDS))).distinct().collect()]
+    if not sizes:
+        return None
+    words = texts.select("doc_id", _plain_words(F.col("text")).alias("words"))
+    at_place = lambda i: F.array(*(F.xxhash64(F.slice("words", i, n)) for n in sizes))
+    starts = F.when(F.size("words") > 0, F.transform(F.sequence(F.lit(1), F.size("words")), at_place))
+    listed = words.select("doc_id", F.posexplode(starts).alias("doc_at", "starts")).select("doc_id", "doc_at", F.explode("starts").alias("start"))
+    hits = listed.join(rest, "start").select("doc_id", "item_id", "doc_at", "item_words")
+    short = F.size("item_words") <= WINDOW_WORDS
+    to_compare = (F.when(~short, F.col(c)).alias(c) for c in ("doc_at", "item_words"))
+    hits = written(hits.select("doc_id", "item_id", *to_compare).distinct(), "benchmark-starts")
+    same = F.slice("words", F.col("doc_at") + 1, F.size("item_words")) == F.col("item_words")
+    longer = hits.filter("doc_at is not null").join(words, "doc_id").filter(same)
+    exact = hits.filter("doc_at is null").select("doc_id", "item_id").unionByName(longer.select("doc_id", "item_id"))
+    return exact.select("doc_id", "item_id", F.lit(1.0).alias("share"))
 
 
 def _places() -> Column:
