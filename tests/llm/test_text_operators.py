@@ -170,6 +170,14 @@ def test_fingerprint_likeness_estimates_generalised_jaccard(spark):
     assert abs(error.mean()) < 0.03 and np.abs(error).max() < 0.3
 
 
+def test_samples_of_one_repeated_word_are_independent(spark):
+    rows = [(i, " ".join([f"only{i}"] * 20), " ".join([f"only{i}"] * 40)) for i in range(200)]
+    prints = weighted_fingerprints.weighted_signatures(spark.createDataFrame(rows, "i int, a string, b string"), ["i"], ["a", "b"])
+    near = prints.select(weighted_fingerprints.likeness(F.col("a"), F.col("b")).alias("near")).toPandas().near
+    # 64 independent samples of probability a half have a standard error of 1/16.
+    assert abs(near.mean() - 0.5) < 0.02 and near.std() < 0.08
+
+
 def test_edited_copies_take_the_next_document(spark):
     rows = [(3, "abcdef"), (700, "xy"), (9, "12345")]
     import hashlib

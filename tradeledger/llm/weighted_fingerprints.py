@@ -6,9 +6,8 @@ weight and a rank for it, and keeps the word and level of lowest rank (Ioffe's
 scheme, with gamma-distributed steps and ranks). Two texts keep the same sample
 with a probability equal to their generalised Jaccard similarity: the sum of
 the smaller weights over the sum of the larger ones. So the share of equal
-samples in two fingerprints estimates how alike the texts are. Samples are drawn
-in blocks of eight that share a word's step and level but not its rank, which
-keeps each sample's probability and saves most logarithms.
+samples in two fingerprints estimates how alike the texts are. Every sample has
+its own step, level and rank for a word, so samples are independent.
 
 Everything runs as DataFrame expressions on long and double columns.
 """
@@ -37,27 +36,22 @@ def _uniform(bits: Column, start: int, length: int) -> Column:
     return (part + F.lit(0.5)) * F.lit(2.0**-length)
 
 
-def _levels(term: Column, weights: list[str], block: Column) -> dict[str, Column]:
-    """For each weight the factor and name of a term's level in a block of samples."""
-    bits = F.xxhash64(block, term)
+def _sample(term: Column, weights: list[str], number: Column) -> list[Column]:
+    """Rank and name of a term in one sample for each weight, as one long: 39 bits of rank above 24 bits of name."""
+    bits, more = F.xxhash64(number, term), F.xxhash64(term, number)
     step = -F.log(_uniform(bits, 0, 21) * _uniform(bits, 21, 21))
     shift = _uniform(bits, 42, 21)
-    out = {}
-    for i, weight in enumerate(weights):
+    draw = -F.log(_uniform(more, 0, 32) * _uniform(more, 32, 32))
+    out = []
+    for weight in weights:
         level = F.floor(F.col(weight) / step + shift)
-        out[f"_factor{i}"] = F.exp(-step * (level - shift + 1))
-        out[f"_name{i}"] = F.xxhash64(term, level).bitwiseAND(F.lit((1 << 24) - 1))
+        rank = F.least(draw * F.exp(-step * (level - shift + 1)), F.lit(31.0)) * F.lit(2.0**34)
+        name = F.xxhash64(term, level).bitwiseAND(F.lit((1 << 24) - 1))
+        # A missing word has no weight and so no rank.
+        out.append(F.when(F.col(weight).isNotNull(), F.shiftleft(rank.cast("bigint"), 24).bitwiseOR(name)))
     return out
 
 
-def _sample(term: Column, sides: int, number: Column) -> list[Column]:
-    """Rank and name of a term in one sample for each side, as one long: 39 bits of rank above 24 bits of name."""
-    bits = F.xxhash64(term, number)
-    draw = -F.log(_uniform(bits, 0, 32) * _uniform(bits, 32, 32))
-    rank = lambda i: (F.when(F.col(f"_factor{i}").isNotNull(), F.least(draw * F.col(f"_factor{i}"), F.lit(31.0))) * F.lit(2.0**34)).cast("bigint")
-    return [F.shiftleft(rank(i), 24).bitwiseOR(F.col(f"_name{i}")) for i in range(sides)]
-
-
 def weighted_signatures(texts: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     """Fingerprints of several text columns: one row for each distinct ``keys``.
 
@@ -72,11 +66,9 @@ def weighted_signatures(texts: DataFrame, keys: list[str], columns: list[str]) -
         .agg(*(F.log(F.count_if(F.col("side") == i)).alias(w) for i, w in enumerate(weights)))
     )
     blocks = terms.withColumn("_block", F.explode(F.array(*(F.lit(i) for i in range(SAMPLES // _BLOCK)))))
-    # The logarithm of a missing word's weight is NULL, and so are its ranks.
-    blocks = blocks.select(*keys, "_block", "_term", *(c.alias(n) for n, c in _levels(F.col("_term"), weights, F.col("_block")).items()))
     lowest = []
     for j in range(_BLOCK):
-        ranks = _sample(F.col("_term"), len(columns), F.col("_block") * _BLOCK + j)
+        ranks = _sample(F.col("_term"), weights, F.col("_block") * _BLOCK + j)
         lowest += [F.min(r).alias(f"_s{i}_{j}") for i, r in enumerate(ranks)]
     kept = blocks.groupBy(*keys, "_block").agg(*lowest)
 
