@@ -4,6 +4,7 @@ All trades and amounts are made up for the tests.
 """
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 from tradeledger.operators import results
@@ -50,6 +51,28 @@ def test_gain_of_a_leg_without_amount_is_unknown(spark):
     assert _gains(spark, headers, [(1, 0, "SELL", "Q", 1, None), (2, 0, "BUY", "Q", 1, -5)]) == [("Q", 1, 2, 1, None)]
 
 
+def test_gains_of_one_busy_symbol_equal_a_queue_of_open_legs(spark):
+    draw = random.Random(4)
+    legs = [(i // 3, i % 3, draw.choice(["BUY", "SELL"]), "Q", draw.randint(1, 9), draw.randint(-99, 99)) for i in range(600)]
+    headers = [(t, t % 18, None, 0) for t in range(200)]
+    waiting, expected = [], []
+    for t, o, side, _, quantity, amount in sorted(legs, key=lambda leg: (leg[0] % 18, leg[0], leg[1])):
+        left = quantity
+        while left and waiting and waiting[0][0] != side:
+            other = waiting[0]
+            closed = min(left, other[1])
+            expected.append((other[2], t, closed, round(closed * (other[3] / other[4] + amount / quantity), 4)))
+            left, other[1] = left - closed, other[1] - closed
+            if not other[1]:
+                waiting.pop(0)
+        if left:
+            waiting.append([side, left, t, amount, quantity])
+    found = [(o, c, q, round(float(g), 4)) for _, o, c, q, g in _gains(spark, headers, legs)]
+    assert len(found) == len(expected)
+    for a, b in zip(sorted(found), sorted(expected), strict=True):
+        assert a[:3] == b[:3] and abs(a[3] - b[3]) < 0.001
+
+
 def test_trade_results_and_scorecard(spark):
     schema = (
         "trade_id long, user_id long, strategy_id long, status string, max_margin decimal(18,2), "

@@ -180,3 +180,15 @@ def test_numbering_within_a_hot_group(spark):
     for rows in by_user.values():
         assert [n for _, n in sorted(rows)] == list(range(1, len(rows) + 1))
     assert len(by_user[1]) > 2000
+
+
+def test_spread_join_matches_every_row_of_a_key_that_holds_most_rows(spark):
+    from tradeledger.operators.common import spread_join
+
+    rows = spark.createDataFrame([(None if i % 50 == 0 else i if i % 3 == 0 else -1, i) for i in range(3000)], "k long, v long")
+    table = spark.createDataFrame([(k, k * 2) for k in range(-1, 3000, 2)], "k long, twice long")
+    for how in ("inner", "left"):
+        found = spread_join(rows, table, ["k"], F.col("v"), how)
+        assert found.columns == ["k", "v", "twice"]
+        wanted = rows.join(table, ["k"], how)
+        assert sorted(map(str, found.collect())) == sorted(map(str, wanted.collect()))

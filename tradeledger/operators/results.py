@@ -3,10 +3,12 @@ gains by first in first out, and holdings checked against the broker's."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeledger.functions import MONEY
+from tradeledger.operators.common import running_totals
+from tradeledger.session import shared
 
 LEG_ORDER = ("date", "transaction_id", "ordinal")
 
@@ -111,28 +113,41 @@ def realized_gains(transactions: DataFrame, items: DataFrame) -> DataFrame:
     """Gain of every closed quantity, first in first out, long and short alike.
 
     The n-th unit bought of a symbol always meets the n-th unit sold, whichever
-    came first. So both sides' running totals cut the units into stretches, and
-    each stretch pairs one buying with one selling leg; the earlier one opened.
+    came first. So the ends of both sides' running totals cut the units into
+    stretches, and each stretch pairs one buying with one selling leg; the
+    earlier one opened. A stretch finds its legs by number: one more than the
+    legs of that side that ended before it. All totals run across range
+    partitions, so one symbol's legs may span any number of tasks.
     """
     symbol = ["account_id", "symbol"]
     legs = items.filter(
         F.col("transaction").isin("BUY", "SELL") & F.col("symbol").isNotNull() & (F.col("quantity") > 0)
     ).join(transactions.select("account_id", "transaction_id", "date"), ["account_id", "transaction_id"])
-    so_far = Window.partitionBy(*symbol, "transaction").orderBy(*LEG_ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    leg = F.struct(*LEG_ORDER, "quantity", "extended_amount")
-    ends = legs.withColumn("end", F.sum("quantity").over(so_far)).groupBy(*symbol, "end").agg(
-        F.max(F.when(F.col("transaction") == "BUY", leg)).alias("bought"),
-        F.max(F.when(F.col("transaction") == "SELL", leg)).alias("sold"),
+    numbered = shared(
+        running_totals(
+            legs.select(*symbol, "transaction", *LEG_ORDER, "quantity", "extended_amount"),
+            LEG_ORDER,
+            {"end": F.col("quantity"), "number": F.lit(1).cast("bigint")},
+            within=[*symbol, "transaction"],
+        )
     )
-    # From the last unit back, the leg holding a unit is the last one whose end was passed.
-    back = Window.partitionBy(*symbol).orderBy(F.desc("end"))
-    passed = back.rowsBetween(Window.unboundedPreceding, 0)
-    pairs = ends.select(
-        *symbol,
-        (F.col("end") - F.coalesce(F.lead("end").over(back), F.lit(0))).cast(MONEY).alias("quantity"),
-        F.last("bought", ignorenulls=True).over(passed).alias("bought"),
-        F.last("sold", ignorenulls=True).over(passed).alias("sold"),
-    ).filter("bought is not null and sold is not null")
+    ends = numbered.groupBy(*symbol, "end").agg(
+        F.count_if(F.col("transaction") == "BUY").alias("buys"), F.count_if(F.col("transaction") == "SELL").alias("sells")
+    )
+    passed = running_totals(ends, ["end"], {"all_buys": F.col("buys"), "all_sells": F.col("sells")}, within=symbol)
+    stretches = passed.select(
+        *symbol, (F.col("all_buys") - F.col("buys") + 1).alias("buy"), (F.col("all_sells") - F.col("sells") + 1).alias("sell")
+    )
+
+    def side(transaction: str, number: str, name: str) -> DataFrame:
+        leg = F.struct(*LEG_ORDER, "quantity", "extended_amount", "end")
+        return numbered.filter(F.col("transaction") == transaction).select(*symbol, F.col("number").alias(number), leg.alias(name))
+
+    # A leg meets many stretches only if as many small legs stand against it.
+    matched = stretches.join(side("BUY", "buy", "bought"), [*symbol, "buy"]).join(side("SELL", "sell", "sold"), [*symbol, "sell"])
+    end = F.least("bought.end", "sold.end")
+    start = F.greatest(*(F.col(f"{s}.end") - F.col(f"{s}.quantity") for s in ("bought", "sold")))
+    pairs = matched.select(*symbol, "bought", "sold", (end - start).cast(MONEY).alias("quantity"))
 
     def share(side: str) -> Column:
         # These precisions leave the quotient 14 decimal places.
