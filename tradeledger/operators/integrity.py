@@ -177,3 +177,22 @@ def delete_accounts_cascade(
         "positions": positions.join(doomed, "account_id", "left_anti"),
     }
     return next_tables, outcome
+
+
+def row_differences(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Rows that one table has more often than the other, as one row of counts.
+
+    Compares the columns of ``left``; NULLs are equal and repeated rows count
+    each time. Returns left_rows, right_rows, missing_rows (in ``left`` only)
+    and extra_rows (in ``right`` only).
+    """
+    both = left.withColumn("_left", F.lit(1)).unionByName(right.select(*left.columns).withColumn("_left", F.lit(0)))
+    counts = both.groupBy(*left.columns).agg(F.sum("_left").alias("_l"), F.sum(1 - F.col("_left")).alias("_r"))
+    zero = F.lit(0)
+    totals = {
+        "left_rows": F.col("_l"),
+        "right_rows": F.col("_r"),
+        "missing_rows": F.greatest(F.col("_l") - F.col("_r"), zero),
+        "extra_rows": F.greatest(F.col("_r") - F.col("_l"), zero),
+    }
+    return counts.agg(*(F.coalesce(F.sum(v), zero).alias(n) for n, v in totals.items()))

@@ -11,10 +11,11 @@ stored data rather than from a long lineage.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeledger.operators import calendar as cal
@@ -33,7 +34,9 @@ from tradeledger.sources import (
     read_ledger_table,
     read_transaction_records,
     resolve_accounts,
+    split_records,
     unresolved_rows,
+    with_file_account,
     write_ledger_table,
 )
 
@@ -169,57 +172,72 @@ class LedgerSources:
 # -------------------------------------------------------------------- loads
 
 
+def stored_near(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """Rows of ``stored`` whose transaction ids lie in stretches that ``records`` touch.
+
+    Brokers number transactions roughly by time, and each load stores its rows
+    sorted by id. So the scan skips most files of earlier loads, and a small
+    batch reads little of a large ledger. At most 65 stretches are gathered.
+    """
+    ids = records.select(F.col("activityId").alias("id"))
+    low, high = ids.agg(F.min("id"), F.max("id")).first()
+    if low is None:
+        return stored.limit(0)
+    width = (high - low) // 64 + 1
+    stretches = ids.groupBy(F.floor((F.col("id") - low) / width)).agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    touched = (F.col("transaction_id").between(r.first, r.last) for r in stretches.select("first", "last").collect())
+    return stored.filter(reduce(Column.__or__, touched))
+
+
 def new_batch_records(raw: DataFrame, amap: DataFrame, root: str) -> DataFrame:
     """The batch's records that are new to the ledger at ``root``, first per
     key, materialised so later writes cannot change them."""
-    spark = raw.sparkSession
-    accepted, _ = read_transaction_records(raw)
+    return _new_records(with_file_account(raw), amap, root)
+
+
+def _new_records(tagged: DataFrame, amap: DataFrame, root: str) -> DataFrame:
+    accepted, _ = split_records(tagged)
     records = attach_account(accepted, "file_account_number", amap)
-    stored = read_ledger_table(spark, "transactions", root)
-    fresh = txn.new_transactions(records, stored.select("account_id", "transaction_id"))
-    return cut_lineage(fresh)
+    stored = stored_near(read_ledger_table(tagged.sparkSession, "transactions", root), accepted)
+    return cut_lineage(txn.new_transactions(records, stored.select("account_id", "transaction_id")))
 
 
 def append_new_items(fresh: DataFrame, securities: DataFrame, root: str) -> None:
     """Append the items of new records not already stored (by item key)."""
-    stored_items = read_ledger_table(fresh.sparkSession, "transaction_items", root)
+    stored_items = stored_near(read_ledger_table(fresh.sparkSession, "transaction_items", root), fresh)
     key = list(txn.ITEM_COLUMNS[:4])
     items = txn.transaction_items(txn.with_income_symbols(fresh, securities)).join(
         stored_items.select(*key), key, "left_anti"
     )
-    append_ledger_table(items, "transaction_items", root)
+    append_ledger_table(items.sortWithinPartitions("transaction_id"), "transaction_items", root)
 
 
 def append_new_headers(fresh: DataFrame, root: str) -> None:
     """Append the headers of new records not already stored."""
-    stored = read_ledger_table(fresh.sparkSession, "transactions", root)
+    stored = stored_near(read_ledger_table(fresh.sparkSession, "transactions", root), fresh)
     key = ["account_id", "transaction_id"]
     headers = txn.transaction_headers(fresh).join(stored.select(*key), key, "left_anti")
-    append_ledger_table(headers, "transactions", root)
+    append_ledger_table(headers.sortWithinPartitions("transaction_id"), "transactions", root)
 
 
-def append_rejects(raw: DataFrame, amap: DataFrame, root: str) -> None:
+def append_rejects(tagged: DataFrame, amap: DataFrame, root: str) -> None:
     """Record skipped files, unknown accounts and incomplete records with a
     reason; those already recorded are not added again."""
-    accepted, rejects = read_transaction_records(raw)
+    accepted, rejects = split_records(tagged)
     unknown = unresolved_rows(accepted, "file_account_number", amap)
     rows = rejects.unionByName(
         unknown.select("source_file", "record_no", "landed_at", F.lit("unknown account").alias("reason"))
     )
-    path = f"{root.rstrip('/')}/_rejects"
-    # An empty write creates the table for a first load.
-    rows.limit(0).write.mode("append").parquet(path)
-    stored = raw.sparkSession.read.schema(rows.schema).parquet(path).alias("stored")
-    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in ("source_file", "record_no", "reason")]
-    rows.alias("new").join(stored, same, "left_anti").write.mode("append").parquet(path)
+    _append_unseen(rows, ["source_file", "record_no", "reason"], "rejects", root)
 
 
-def append_load_counts(raw: DataFrame, amap: DataFrame, fresh: DataFrame, root: str) -> None:
-    """Record one load's files read and skipped and its new and known transactions."""
-    accepted, _ = read_transaction_records(raw)
+def append_load_counts(tagged: DataFrame, amap: DataFrame, fresh: DataFrame, root: str, load_id: str) -> None:
+    """Record one load's files read and skipped and its new and known
+    transactions, once for each ``load_id``."""
+    accepted, _ = split_records(tagged)
     records = attach_account(accepted, "file_account_number", amap)
     read = records.agg(F.count_distinct("source_file").alias("files_read"), F.count(F.lit(1)).alias("records"))
-    landed = raw.agg(F.count_distinct("source_file").alias("files"))
+    landed = tagged.agg(F.count_distinct("source_file").alias("files"))
     new = fresh.agg(F.count(F.lit(1)).alias("new_transactions"))
     # One row each.
     counts = read.crossJoin(landed).crossJoin(new).select(
@@ -227,25 +245,40 @@ def append_load_counts(raw: DataFrame, amap: DataFrame, fresh: DataFrame, root:
         (F.col("files") - F.col("files_read")).alias("files_skipped"),
         "new_transactions",
         (F.col("records") - F.col("new_transactions")).alias("skipped_transactions"),
+        F.lit(load_id).alias("load_id"),
     )
-    append_report(counts, "loads", root)
+    _append_unseen(counts, ["load_id"], "loads", root)
+
+
+def _append_unseen(rows: DataFrame, key: list[str], name: str, root: str) -> None:
+    """Append to report ``_<name>`` the rows whose key it lacks; NULLs are equal."""
+    path = f"{root.rstrip('/')}/_{name}"
+    # An empty write creates the table for a first load.
+    rows.limit(0).write.mode("append").parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path).alias("stored")
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in key]
+    rows.alias("new").join(stored, same, "left_anti").write.mode("append").parquet(path)
 
 
 def load_transaction_batch(
-    raw: DataFrame, amap: DataFrame, securities: DataFrame, root: str
+    raw: DataFrame, amap: DataFrame, securities: DataFrame, root: str, load_id: str | None = None
 ) -> DataFrame:
     """Load one batch of landed transaction rows onto the ledger at ``root``.
 
     Items are written before headers, each anti-joined against its own stored
     table, so replaying a batch after a failure between the two writes adds
     no duplicates. Transactions already stored are skipped: the stored row
-    always wins. Returns the batch's new records.
+    always wins. A replay passes the same ``load_id``, under which the batch's
+    counts are stored once. Returns the batch's new records.
     """
-    fresh = new_batch_records(raw, amap, root)
+    # New records, rejects and counts all start from here.
+    tagged = shared(with_file_account(raw))
+    fresh = _new_records(tagged, amap, root)
     append_new_items(fresh, securities, root)
     append_new_headers(fresh, root)
-    append_rejects(raw, amap, root)
-    append_load_counts(raw, amap, fresh, root)
+    append_rejects(tagged, amap, root)
+    append_load_counts(tagged, amap, fresh, root, load_id or uuid.uuid4().hex)
+    tagged.unpersist()
     return fresh
 
 

@@ -22,7 +22,12 @@ from tradeledger.sources.snapshots import (
     snapshot_headers,
 )
 from tradeledger.sources.tables import read_input, table_path
-from tradeledger.sources.transaction_files import read_transaction_files, read_transaction_records
+from tradeledger.sources.transaction_files import (
+    read_transaction_files,
+    read_transaction_records,
+    split_records,
+    with_file_account,
+)
 
 __all__ = [
     "account_map",
@@ -40,8 +45,10 @@ __all__ = [
     "select_orders",
     "select_transactions",
     "snapshot_headers",
+    "split_records",
     "table_path",
     "unmatched_accounts",
     "unresolved_rows",
+    "with_file_account",
     "write_ledger_table",
 ]

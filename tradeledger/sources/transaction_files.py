@@ -30,7 +30,7 @@ ACCEPTED_COLUMNS = (
 )
 
 
-def _with_file_account(raw: DataFrame) -> DataFrame:
+def with_file_account(raw: DataFrame) -> DataFrame:
     """Records with their file's account number, exact copies removed.
 
     Both steps need the rows of a file together, so they share one shuffle
@@ -67,7 +67,11 @@ def read_transaction_records(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``rejects`` has one row per skipped file (``record_no`` NULL) or rejected
     record, with ``reason``.
     """
-    tagged = _with_file_account(raw)
+    return split_records(with_file_account(raw))
+
+
+def split_records(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted records and rejects of rows that ``with_file_account`` prepared."""
     file_ok = F.col("_is_json") & F.col("file_account_number").isNotNull()
     accepted = (
         tagged.filter(file_ok & ~_missing_required())
