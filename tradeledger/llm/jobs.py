@@ -15,6 +15,7 @@ from tradeledger.llm import (
     decontamination,
     language,
     licences,
+    page_text,
     pieces,
     pseudo_likelihood,
     quality,
@@ -119,3 +120,9 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in all documents with their licence family."""
     return licences.licence_notices(_table(spark, tables_dir, "documents"))
+
+
+def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page, by a wrapper learned for each host."""
+    found = page_text.main_texts(_table(spark, tables_dir, "pages").select("page_id", "url", "html"), name="text")
+    return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
