@@ -95,16 +95,14 @@ def test_quality_model_separates_held_out_rows(spark):
     assert quality.fit_quality_model(docs, labels.limit(0)).scored(docs, name="found").filter("found < 0.99").count() == 0
 
 
-def test_commonest_words_fill_the_last_places_from_ties(spark):
-    often = [("en", f"often{i}", 1000 + i) for i in range(50)]
-    once = [("en", f"once{i}", 1) for i in range(4000)]
-    rows = [*often, *once, *(("fr", f"rare{i}", 1) for i in range(30))]
-    counts = spark.createDataFrame(rows, "lang string, word string, n long")
-    kept = {(r["lang"], r["word"]) for r in language._commonest_words(counts, limit=1050).collect()}
-    assert {("en", word) for _, word, _ in often} <= kept  # the common ones all stay
-    assert sum(lang == "fr" for lang, _ in kept) == 30  # so do all words of a small vocabulary
-    assert 850 < sum(word.startswith("once") for _, word in kept) < 1150
-    assert language._commonest_words(counts, limit=50).filter("word like 'once%'").count() == 0
+def test_texts_without_letters_have_no_language(spark):
+    docs = spark.createDataFrame([(1, "der Hund", "de"), (2, "the dog", "en")], "doc_id long, text string, lang string")
+    model = language.fit_language_model(docs)
+    assert [model.predict(t)[0] for t in ("½", "², 3", "", None, "½dog²")] == ["und"] * 4 + ["en"]
+    for nothing in (docs.limit(0), docs.withColumn("lang", F.lit(None).cast("string"))):
+        empty = language.fit_language_model(nothing)
+        assert empty.predict("the dog") == ("und", 0.0)
+        assert docs.select(empty.column(F.col("text")).alias("of")).filter("of.lang_pred = 'und'").count() == 2
 
 
 def test_language_of_known_and_unseen_words(spark):
@@ -178,14 +176,11 @@ def test_samples_of_one_repeated_word_are_independent(spark):
     assert abs(near.mean() - 0.5) < 0.02 and near.std() < 0.08
 
 
-def test_edited_copies_take_the_next_document(spark):
-    rows = [(3, "abcdef"), (700, "xy"), (9, "12345")]
-    import hashlib
-
-    found = {r.doc_id: r for r in weighted_fingerprints.edited_document_fingerprints(_docs(spark, rows)).collect()}
-    edited = {3: "abc123", 9: "123xy", 700: "xa"}
-    assert {i: r.edited_sha256 for i, r in found.items()} == {i: hashlib.sha256(t.encode()).hexdigest() for i, t in edited.items()}
-    assert weighted_fingerprints.edited_document_fingerprints(_docs(spark, ODD)).count() == len(ODD)
+def test_fingerprints_of_odd_rows(spark):
+    found = weighted_fingerprints.weighted_signatures(_docs(spark, ODD), ["doc_id"], ["text"]).collect()
+    prints = {r.doc_id: r.text for r in found}
+    assert prints.keys() == {i for i, _ in ODD} and prints[1] == prints[2] == prints[3] != prints[5]
+    assert weighted_fingerprints.weighted_signatures(_docs(spark, []), ["doc_id"], ["text"]).count() == 0
 
 
 def test_archives_round_trip_through_small_ranges(spark, tmp_path):

@@ -68,8 +68,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weighted-sampling fingerprints of all documents and of half-replaced copies."""
-    return weighted_fingerprints.edited_document_fingerprints(_table(spark, tables_dir, "documents"))
+    """Weighted-sampling fingerprints of all documents."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return weighted_fingerprints.weighted_signatures(docs, ["doc_id"], ["text"]).withColumnRenamed("text", "fingerprint")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,13 +13,10 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeledger.llm.storage import written
-
 TRAINING_ROWS = 20_000  # about as many labelled documents are used to fit the model
-WORDS_PER_LANGUAGE = 20_000
 GRAM_SIZES = (4, 3, 2, 1)
 UNKNOWN = "und"
 REJECT_BELOW = 0.5
@@ -56,6 +53,11 @@ class LanguageModel:
     def predict(self, text: str | None) -> tuple[str, float]:
         """Likeliest language and its probability; ``und`` and 0 without a letter."""
         counts = Counter(_LETTERS.findall((text or "").lower()))
+        for run in [r for r in counts if not r.isalpha()]:
+            # The pattern also takes number signs such as ½.
+            n = counts.pop(run)
+            for word in "".join(c if c.isalpha() else " " for c in run).split():
+                counts[word] += n
         if not counts or not self.languages:
             return UNKNOWN, 0.0
         rows, times, total = [], [], np.zeros(len(self.languages))
@@ -87,35 +89,21 @@ def fit_language_model(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageMo
     """Learn word frequencies from documents with text and a language.
 
     About ``rows`` documents, chosen by a hash of their id, are counted with
-    Spark; about ``WORDS_PER_LANGUAGE`` of the commonest words of each language
-    are kept. Documents without text or language teach nothing.
+    Spark, and all their words kept. Documents without text or language teach
+    nothing; without any other the model calls every text ``und``.
     """
     labelled = docs.filter("text is not null and lang is not null")
     share = min(1.0, rows / max(1, labelled.count()))
     chosen = labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     words = chosen.select("lang", F.explode(F.split(F.lower("text"), _LETTERS_SPARK)).alias("word")).filter("word != ''")
-    counts = written(words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")), "language-words")
-    # About WORDS_PER_LANGUAGE short rows for each language.
-    return _model(_commonest_words(counts).toPandas().sort_values(["lang", "word"]))
-
-
-def _commonest_words(counts: DataFrame, limit: int = WORDS_PER_LANGUAGE) -> DataFrame:
-    """About ``limit`` commonest words of each language.
-
-    Only the distinct counts of a language are ranked, never its words, so no
-    task gets a whole vocabulary. Of the words that tie for the last places, a
-    share chosen by hash is kept that fills them.
-    """
-    ties = counts.groupBy("lang", "n").agg(F.count(F.lit(1)).alias("tied"))
-    above = Window.partitionBy("lang").orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
-    room = F.lit(limit) - F.coalesce(F.sum("tied").over(above), F.lit(0))
-    shares = ties.select("lang", "n", (room / F.col("tied")).alias("share")).filter(F.col("share") > 0)
-    place = F.pmod(F.xxhash64("word"), F.lit(1_000_000)) / 1_000_000
-    return counts.join(shares, ["lang", "n"]).filter(place < F.col("share")).select("lang", "word", "n")
+    # The words of about ``rows`` documents.
+    return _model(words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")).toPandas().sort_values(["lang", "word"]))
 
 
 def _model(counts: pd.DataFrame) -> LanguageModel:
     languages = sorted(counts["lang"].unique())
+    if not languages:
+        return LanguageModel([], {}, {}, np.zeros((0, 0)))
     place = {lang: i for i, lang in enumerate(languages)}
     words: dict[str, list[float]] = {}
     grams: dict[str, list[float]] = {}

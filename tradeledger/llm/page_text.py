@@ -228,18 +228,18 @@ def aligned_nodes(reference: str, shape: str) -> list[int]:
 
 
 def _parsed(html: Column) -> Column:
-    @F.pandas_udf("shape string, nodes array<int>, texts array<string>")
+    @F.pandas_udf("shape string, nodes array<int>, texts array<string>, longest string")
     def parsed(pages: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([page_blocks(page or "") for page in pages], columns=["shape", "nodes", "texts"])
+        rows = [page_blocks(page or "") for page in pages]
+        return pd.DataFrame([(*row, max(row[2], key=len, default="")) for row in rows], columns=["shape", "nodes", "texts", "longest"])
 
     return parsed(html)
 
 
 def _template_texts(pages: DataFrame) -> DataFrame:
     """Texts that belong to a host's template: host, shape and an array of node and text hash."""
-    longest = F.reduce("texts", F.lit(""), lambda a, b: F.when(F.length(b) > F.length(a), b).otherwise(a))
     blocks = F.transform("texts", lambda text, i: F.struct(F.col("nodes")[i].alias("node"), F.xxhash64(text).alias("text")))
-    found = pages.select("host", "shape", F.xxhash64(longest).alias("page"), F.explode(blocks).alias("of"))
+    found = pages.select("host", "shape", "page", F.explode(blocks).alias("of"))
     seen = written(found.select("host", "shape", "page", "of.node", "of.text").distinct(), "page-texts")
     shapes = seen.groupBy("host", "shape").agg(F.count_distinct("page").alias("pages"))
     common = first_per_key(shapes, ["host"], [F.desc("pages"), "shape"]).select("host", F.col("shape").alias("reference"))
@@ -270,7 +270,8 @@ def main_texts(pages: DataFrame, html: str = "html", url: str = "url", name: str
     host = F.lower(F.coalesce(F.regexp_extract(pages[url], r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1), F.lit("")))
     others = F.struct(F.lit(0), *(pages[c] for c in pages.columns if c not in (name, html)))
     parsed = pages.select(others.alias("row"), host.alias("host"), _parsed(pages[html]).alias("of"))
-    stored = written(parsed.select("row", "host", "of.*"), "page-blocks")
+    blocks = parsed.select("row", "host", "of.shape", "of.nodes", "of.texts", F.xxhash64("of.longest").alias("page"))
+    stored = written(blocks, "page-blocks")
     templates = written(_template_texts(stored), "page-templates")
     if templates.count() <= _BROADCAST_ROWS:
         joined = stored.join(F.broadcast(templates), ["host", "shape"], "left")

@@ -16,6 +16,7 @@ merges that formed them.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import islice
 
@@ -26,8 +27,9 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 _BATCH_CHARS = 300_000
-_TEXTS_TOGETHER = 1000
+_CHARS_TOGETHER = 2_000_000
 _CACHED_UNITS = 300_000
+_CACHED_LENGTH = 40  # longer units seldom come again
 _NEVER = np.iinfo(np.int64).max
 
 
@@ -70,7 +72,7 @@ class PieceVocabulary:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Piece ids of each text; none for NULL and empty texts."""
-        return [ids for at in range(0, len(texts), _TEXTS_TOGETHER) for ids in self._encode(texts[at : at + _TEXTS_TOGETHER])]
+        return [ids for together in _slices(texts) for ids in self._encode(together)]
 
     def _encode(self, texts: list[str | None]) -> list[np.ndarray]:
         cut = [self._unit.findall((SPACE + t).replace(" ", SPACE)) if t else [] for t in texts]
@@ -85,7 +87,11 @@ class PieceVocabulary:
                 size, end = size + len(new[end]), end + 1
             self._known.update(zip(new[at:end], self._match(new[at:end]), strict=True))
             at = end
-        return [np.frombuffer(b"".join(map(self._known.__getitem__, units)), dtype=np.int32) for units in cut]
+        ids = [np.frombuffer(b"".join(map(self._known.__getitem__, units)), dtype=np.int32) for units in cut]
+        for unit in new:
+            if len(unit) > _CACHED_LENGTH:
+                del self._known[unit]
+        return ids
 
     def decode(self, ids: np.ndarray | list[int]) -> str:
         """The text that some piece ids stand for."""
@@ -191,6 +197,19 @@ class PieceVocabulary:
         return [packed[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
 
+def _slices(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
+    """Texts in lists of about two million characters, so that only so much is encoded at once."""
+    together, size = [], 0
+    for text in texts:
+        together.append(text)
+        size += len(text or "") + 1
+        if size >= _CHARS_TOGETHER:
+            yield together
+            together, size = [], 0
+    if together:
+        yield together
+
+
 def _unit_pattern(pieces: list[str]) -> re.Pattern:
     """Cuts a text before white space, unless some piece crosses such a place."""
     crossed = any(re.search(f"[^{SPACE}]{SPACE}", p) for p in pieces)
@@ -254,8 +273,10 @@ def encoded_column(text: Column, vocabulary: PieceVocabulary) -> Column:
     """Piece ids of a text column."""
 
     @F.pandas_udf("array<int>")
-    def encoded(texts: pd.Series) -> pd.Series:
-        return pd.Series(vocabulary.encode(list(texts)), dtype=object)
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            for together in _slices(texts):
+                yield pd.Series(vocabulary.encode(together), dtype=object)
 
     return encoded(text)
 
@@ -264,10 +285,12 @@ def checked_column(text: Column, vocabulary: PieceVocabulary) -> Column:
     """Struct of a text's piece_ids and whether decoding them restores it."""
 
     @F.pandas_udf("piece_ids array<int>, restored boolean")
-    def checked(texts: pd.Series) -> pd.DataFrame:
-        ids = vocabulary.encode(list(texts))
-        restored = [vocabulary.decode(i) == (t or "") for i, t in zip(ids, texts, strict=True)]
-        return pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "restored": pd.Series(restored, dtype=bool)})
+    def checked(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            for together in _slices(texts):
+                ids = vocabulary.encode(together)
+                restored = [vocabulary.decode(i) == (t or "") for i, t in zip(ids, together, strict=True)]
+                yield pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "restored": pd.Series(restored, dtype=bool)})
 
     return checked(text)
 

@@ -9,6 +9,10 @@ the smaller weights over the sum of the larger ones. So the share of equal
 samples in two fingerprints estimates how alike the texts are. Every sample has
 its own step, level and rank for a word, so samples are independent.
 
+A step is the sum of two exponential draws, -log u and -log v, and its random
+shift is the second one's share. A weight w then reaches level 0 while w*u < 1,
+as most words do, and the scheme's formulas need the logarithms only beyond.
+
 Everything runs as DataFrame expressions on long and double columns.
 """
 
@@ -16,13 +20,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLES = 64
 HEX_DIGITS = 4  # of each sample in the fingerprint
-_BLOCK = 8  # samples computed from one row; more would give methods too long to be compiled
-_IDS_TOGETHER = 256  # neighbouring documents are found inside ranges of as many ids
+_LAST = 1e30  # puts words that a text lacks behind all others
+_BLOCK = 4  # samples computed from one row; more make methods too long to be compiled well
 
 
 def word_array(text: Column) -> Column:
@@ -38,17 +42,21 @@ def _uniform(bits: Column, start: int, length: int) -> Column:
 
 def _sample(term: Column, weights: list[str], number: Column) -> list[Column]:
     """Rank and name of a term in one sample for each weight, as one long: 39 bits of rank above 24 bits of name."""
-    bits, more = F.xxhash64(number, term), F.xxhash64(term, number)
-    step = -F.log(_uniform(bits, 0, 21) * _uniform(bits, 21, 21))
-    shift = _uniform(bits, 42, 21)
-    draw = -F.log(_uniform(more, 0, 32) * _uniform(more, 32, 32))
-    out = []
+    bits = F.xxhash64(term.bitwiseXOR(number * F.lit(0x9E3779B97F4A7)))
+    more = F.xxhash64(bits)
+    u, v = _uniform(bits, 0, 21), _uniform(bits, 21, 21)
+    lowest = -F.log(_uniform(more, 0, 32) * _uniform(more, 32, 32)) * u
+    out: list[Column] = []
     for weight in weights:
-        level = F.floor(F.col(weight) / step + shift)
-        rank = F.least(draw * F.exp(-step * (level - shift + 1)), F.lit(31.0)) * F.lit(2.0**34)
-        name = F.xxhash64(term, level).bitwiseAND(F.lit((1 << 24) - 1))
-        # A missing word has no weight and so no rank.
-        out.append(F.when(F.col(weight).isNotNull(), F.shiftleft(rank.cast("bigint"), 24).bitwiseOR(name)))
+        w = F.col(weight)
+        level = F.floor(F.log(w * u) / -F.log(u * v)) + 1
+        # Outside the branches, so that all weights share what a word's draws cost.
+        rank = lowest * F.when(w == 0, _LAST).when(w * u < 1, 1.0).otherwise(F.pow(u * v, level))
+        # An odd factor gives every level of a term its own name.
+        name = term.bitwiseXOR(F.when(w * u < 1, F.lit(0).cast("bigint")).otherwise(level * F.lit(0x9E3779B1)))
+        rank = F.shiftleft((F.least(rank, F.lit(31.0)) * F.lit(2.0**34)).cast("bigint"), 24)
+        packed = rank.bitwiseOR(name.bitwiseAND(F.lit((1 << 24) - 1)))
+        out.append(F.when(w == F.col(weights[0]), out[0]).otherwise(packed) if out else packed)
     return out
 
 
@@ -63,7 +71,7 @@ def weighted_signatures(texts: DataFrame, keys: list[str], columns: list[str]) -
     terms = (
         words.select(*keys, "side", F.xxhash64("word").alias("_term"))
         .groupBy(*keys, "_term")
-        .agg(*(F.log(F.count_if(F.col("side") == i)).alias(w) for i, w in enumerate(weights)))
+        .agg(*(F.count_if(F.col("side") == i).cast("double").alias(w) for i, w in enumerate(weights)))
     )
     blocks = terms.withColumn("_block", F.explode(F.array(*(F.lit(i) for i in range(SAMPLES // _BLOCK)))))
     lowest = []
@@ -86,58 +94,3 @@ def likeness(a: Column, b: Column) -> Column:
         for i in range(SAMPLES)
     )
     return reduce(lambda x, y: x + y, same) / F.lit(float(SAMPLES))
-
-
-def with_next_document(docs: DataFrame) -> DataFrame:
-    """Each document with the text of the next one by ascending doc_id; the last is followed by the first.
-
-    Returns doc_id, text, next_text, place (range of ids and position in it,
-    unique to a row) and guest. Documents are sorted within ranges of ids; the
-    first document of each range is also put at the end of the range before, as
-    a guest, so every neighbour is found inside one range. NULL ids come first,
-    NULL texts count as empty, rows with equal ids are ordered by text.
-    """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ranges = docs.withColumn("range", F.coalesce(F.floor(F.col("doc_id") / _IDS_TOGETHER), F.lit(-(1 << 62))))
-    first = ranges.groupBy("range").agg(F.min(F.struct("doc_id", "text")).alias("first"))
-    # One number for each range of ids.
-    order = Window.orderBy("range")
-    before = ranges.select("range").distinct()
-    before = before.select("range", F.lag("range").over(order).alias("before"), F.max("range").over(Window.partitionBy()).alias("last"))
-    guests = first.join(before, "range").select("first.doc_id", "first.text", F.coalesce("before", "last").alias("range"), F.lit(True).alias("guest"))
-    inside = Window.partitionBy("range").orderBy("guest", "doc_id", "text")
-    return (
-        ranges.withColumn("guest", F.lit(False))
-        .unionByName(guests)
-        .withColumn("position", F.row_number().over(inside))
-        .withColumn("next_text", F.lead("text").over(inside))
-    )
-
-
-def edited_document_fingerprints(docs: DataFrame) -> DataFrame:
-    """Fingerprint every text and an edited copy, and compare them.
-
-    In the edited copy the last half of the characters gives way to as many from
-    the start of the next document. Returns one row per input row: doc_id,
-    n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited and
-    near_next (likeness to the edited copy and to the next document).
-    """
-    half = F.floor(F.length("text") / 2).cast("int")
-    kept = F.substring("text", F.lit(1), F.length("text") - half)
-    edited = F.concat(kept, F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), half))
-    pairs = with_next_document(docs).withColumn("edited", edited)
-    prints = weighted_signatures(pairs, ["range", "position"], ["text", "edited"])
-    facts = pairs.select(
-        "range", "position", "guest", "doc_id", F.length("text").cast("bigint").alias("n_chars"), F.sha2(F.col("edited"), 256).alias("edited_sha256")
-    )
-    following = F.lead("text").over(Window.partitionBy("range").orderBy("position"))
-    joined = facts.join(prints, ["range", "position"]).withColumn("next_print", following)
-    return joined.filter(~F.col("guest")).select(
-        "doc_id",
-        "n_chars",
-        "edited_sha256",
-        F.col("text").alias("fingerprint"),
-        F.col("edited").alias("edited_fingerprint"),
-        likeness(F.col("text"), F.col("edited")).alias("near_edited"),
-        likeness(F.col("text"), F.col("next_print")).alias("near_next"),
-    )
