@@ -17,3 +17,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = new_workspace(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as ``df`` needs to keep its own columns."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
