@@ -8,6 +8,7 @@ known from training counts, down to single letters.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from dataclasses import dataclass, field
 
@@ -97,27 +98,33 @@ def fit_language_model(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageMo
     chosen = labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     words = chosen.select("lang", F.explode(F.split(F.lower("text"), _LETTERS_SPARK)).alias("word")).filter("word != ''")
     # The words of about ``rows`` documents.
-    return _model(words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")).toPandas().sort_values(["lang", "word"]))
+    return _model(words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")).toPandas())
 
 
 def _model(counts: pd.DataFrame) -> LanguageModel:
-    languages = sorted(counts["lang"].unique())
-    if not languages:
+    """Log frequencies of words and n-grams from the columns lang, word and n, kept in flat tables to spare the driver's memory."""
+    place, languages = pd.factorize(counts["lang"], sort=True)
+    if not len(languages):
         return LanguageModel([], {}, {}, np.zeros((0, 0)))
-    place = {lang: i for i, lang in enumerate(languages)}
-    words: dict[str, list[float]] = {}
-    grams: dict[str, list[float]] = {}
-    for lang, word, n in counts.itertuples(index=False):
-        at = place[lang]
-        words.setdefault(word, [0.5] * len(languages))[at] += n
+    rows, names = pd.factorize(counts["word"])
+    words = np.full((len(names), len(languages)), 0.5)
+    np.add.at(words, (rows, place), counts["n"].to_numpy())
+    grams: dict[str, int] = {}
+    totals, fresh = array("d"), array("d", [0.5] * len(languages))
+    for at, word, n in zip(place.tolist(), counts["word"], counts["n"].tolist(), strict=True):
         marked = f"^{word}$"
         for size in GRAM_SIZES:
             for i in range(len(marked) - size + 1):
-                grams.setdefault(marked[i : i + size], [0.5] * len(languages))[at] += n
-    tables = [np.array(list(t.values())).reshape(-1, len(languages)) for t in (words, grams)]
+                gram = marked[i : i + size]
+                row = grams.get(gram)
+                if row is None:
+                    row = grams[gram] = len(grams)
+                    totals.extend(fresh)
+                totals[row * len(languages) + at] += n
+    tables = [words, np.frombuffer(totals).reshape(-1, len(languages))]
     return LanguageModel(
-        languages,
-        {w: i for i, w in enumerate(words)},
-        {g: len(words) + i for i, g in enumerate(grams)},
+        list(languages),
+        {w: i for i, w in enumerate(names)},
+        {g: len(names) + i for g, i in grams.items()},
         np.concatenate([np.log(t / t.sum(axis=0)) for t in tables]),
     )
