@@ -95,6 +95,29 @@ def test_quality_model_separates_held_out_rows(spark):
     assert quality.fit_quality_model(docs, labels.limit(0)).scored(docs, name="found").filter("found < 0.99").count() == 0
 
 
+def test_commonest_words_fill_the_last_places_from_ties(spark):
+    often = [("en", f"often{i}", 1000 + i) for i in range(50)]
+    once = [("en", f"once{i}", 1) for i in range(4000)]
+    rows = [*often, *once, *(("fr", f"rare{i}", 1) for i in range(30))]
+    counts = spark.createDataFrame(rows, "lang string, word string, n long")
+    kept = {(r["lang"], r["word"]) for r in language._commonest_words(counts, limit=1050).collect()}
+    assert {("en", word) for _, word, _ in often} <= kept  # the common ones all stay
+    assert sum(lang == "fr" for lang, _ in kept) == 30  # so do all words of a small vocabulary
+    assert 850 < sum(word.startswith("once") for _, word in kept) < 1150
+    assert language._commonest_words(counts, limit=50).filter("word like 'once%'").count() == 0
+
+
+def test_letter_groups_are_counted_over_all_words(spark):
+    words = [("en", "as", 2), ("en", "é", 1), ("de", "as", 5)]
+    found = {(r.lang, r.word): r.n for r in language._gram_counts(spark.createDataFrame(words, "lang string, word string, n long")).collect()}
+    expected = Counter()
+    for lang, word, n in words:
+        for size in (1, 2, 3, 4):
+            for i in range(len(word) + 3 - size):
+                expected[lang, f"^{word}$"[i : i + size]] += n
+    assert found == expected
+
+
 def test_texts_without_letters_have_no_language(spark):
     docs = spark.createDataFrame([(1, "der Hund", "de"), (2, "the dog", "en")], "doc_id long, text string, lang string")
     model = language.fit_language_model(docs)

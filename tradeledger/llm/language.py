@@ -8,16 +8,18 @@ known from training counts, down to single letters.
 from __future__ import annotations
 
 import re
-from array import array
 from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeledger.llm.storage import written
+
 TRAINING_ROWS = 20_000  # about as many labelled documents are used to fit the model
+WORDS_PER_LANGUAGE = 20_000
 GRAM_SIZES = (4, 3, 2, 1)
 UNKNOWN = "und"
 REJECT_BELOW = 0.5
@@ -90,41 +92,64 @@ def fit_language_model(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageMo
     """Learn word frequencies from documents with text and a language.
 
     About ``rows`` documents, chosen by a hash of their id, are counted with
-    Spark, and all their words kept. Documents without text or language teach
-    nothing; without any other the model calls every text ``und``.
+    Spark. About ``WORDS_PER_LANGUAGE`` of the commonest words of each language
+    are known as words; all words count towards the n-grams, by which rarer ones
+    are read. Documents without text or language teach nothing; without any
+    other the model calls every text ``und``.
     """
     labelled = docs.filter("text is not null and lang is not null")
     share = min(1.0, rows / max(1, labelled.count()))
     chosen = labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     words = chosen.select("lang", F.explode(F.split(F.lower("text"), _LETTERS_SPARK)).alias("word")).filter("word != ''")
-    # The words of about ``rows`` documents.
-    return _model(words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")).toPandas())
+    counts = written(words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")), "language-words")
+    # Both results are small: a bounded number of words, and strings of at most four letters.
+    return _model(_commonest_words(counts).toPandas(), _gram_counts(counts).toPandas())
+
+
+def _gram_counts(counts: DataFrame) -> DataFrame:
+    """How often each n-gram occurs in the marked words of a language: lang, word, n."""
+    letters = F.split(F.concat(F.lit("^"), "word", F.lit("$")), "")
+    marked = counts.select("lang", "n", letters.alias("letters"))
+
+    def grams(size: int) -> Column:
+        starts = F.sequence(F.lit(1), F.size("letters") - size + 1)
+        found = F.transform(starts, lambda at: F.array_join(F.slice("letters", at, F.lit(size)), ""))
+        return F.when(F.size("letters") >= size, found).otherwise(F.array().cast("array<string>"))
 
+    every = F.flatten(F.array(*map(grams, GRAM_SIZES)))
+    return marked.select("lang", "n", F.explode(every).alias("word")).groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
-def _model(counts: pd.DataFrame) -> LanguageModel:
-    """Log frequencies of words and n-grams from the columns lang, word and n, kept in flat tables to spare the driver's memory."""
-    place, languages = pd.factorize(counts["lang"], sort=True)
-    if not len(languages):
+
+def _commonest_words(counts: DataFrame, limit: int = WORDS_PER_LANGUAGE) -> DataFrame:
+    """About ``limit`` commonest words of each language.
+
+    Only the distinct counts of a language are ranked, never its words, so no
+    task gets a whole vocabulary. Of the words that tie for the last places, a
+    share chosen by hash is kept that fills them.
+    """
+    ties = counts.groupBy("lang", "n").agg(F.count(F.lit(1)).alias("tied"))
+    above = Window.partitionBy("lang").orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
+    room = F.lit(limit) - F.coalesce(F.sum("tied").over(above), F.lit(0))
+    shares = ties.select("lang", "n", (room / F.col("tied")).alias("share")).filter(F.col("share") > 0)
+    place = F.pmod(F.xxhash64("word"), F.lit(1_000_000)) / 1_000_000
+    return counts.join(shares, ["lang", "n"]).filter(place < F.col("share")).select("lang", "word", "n")
+
+
+def _model(words: pd.DataFrame, grams: pd.DataFrame) -> LanguageModel:
+    """Log frequencies of words and n-grams, both counted in columns lang, word and n."""
+    languages = sorted(words["lang"].unique())
+    if not languages:
         return LanguageModel([], {}, {}, np.zeros((0, 0)))
-    rows, names = pd.factorize(counts["word"])
-    words = np.full((len(names), len(languages)), 0.5)
-    np.add.at(words, (rows, place), counts["n"].to_numpy())
-    grams: dict[str, int] = {}
-    totals, fresh = array("d"), array("d", [0.5] * len(languages))
-    for at, word, n in zip(place.tolist(), counts["word"], counts["n"].tolist(), strict=True):
-        marked = f"^{word}$"
-        for size in GRAM_SIZES:
-            for i in range(len(marked) - size + 1):
-                gram = marked[i : i + size]
-                row = grams.get(gram)
-                if row is None:
-                    row = grams[gram] = len(grams)
-                    totals.extend(fresh)
-                totals[row * len(languages) + at] += n
-    tables = [words, np.frombuffer(totals).reshape(-1, len(languages))]
+    tables, names = [], []
+    for counts in (words, grams):
+        rows, distinct = pd.factorize(counts["word"], sort=True)
+        table = np.full((len(distinct), len(languages)), 0.5)
+        np.add.at(table, (rows, np.searchsorted(languages, counts["lang"])), counts["n"].to_numpy())
+        tables.append(np.log(table / table.sum(axis=0)))
+        names.append(distinct)
     return LanguageModel(
-        list(languages),
-        {w: i for i, w in enumerate(names)},
-        {g: len(names) + i for g, i in grams.items()},
-        np.concatenate([np.log(t / t.sum(axis=0)) for t in tables]),
+        languages,
+        {w: i for i, w in enumerate(names[0])},
+        {g: len(names[0]) + i for i, g in enumerate(names[1])},
+        np.concatenate(tables),
     )
