@@ -143,6 +143,36 @@ def test_licence_notices_are_found_and_named(spark):
     assert {(r.doc_id, r.paragraph_no, r.family) for r in found} == {(500, 1, "MIT"), (501, 0, "Apache-2.0")}
 
 
+def test_licence_notices_wrapped_over_lines_are_one_paragraph(spark):
+    plain = [(i, t + "\n" + t[:80]) for i, t in enumerate(_random_texts(120))]
+    mit = """/*
+ * w1 w2 w3
+ *
+ * Permission is hereby granted, free of charge, to any person obtaining
+ * a copy of this software and associated documentation files, to deal
+ * in the Software without restriction, including the rights to use it.
+ */
+w4 w5"""
+    gpl = """\n# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License.\r
+#\r
+# w6 w7"""
+    bsd = """w1 w2
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:
+"""
+    # Words of a notice that do not stand together are none.
+    apart = "the w1 w2\nMIT w3 w4\nunder w5 w6\nw7 w8 license"
+    notes = [(500, mit), (501, gpl), (502, bsd), (503, apart), (504, "w1\nReleased under the MIT License.\nw2")]
+    found = licences.licence_notices(_docs(spark, plain + notes)).filter("family != 'unknown'").collect()
+    assert {(r.doc_id, r.paragraph_no, r.family) for r in found} == {(500, 3, "MIT"), (501, 1, "GPL"), (502, 2, "BSD"), (504, 1, "MIT")}
+    assert next(r.paragraph for r in found if r.doc_id == 502) == bsd[7:-1]
+    assert licences.licence_notices(_docs(spark, [])).count() == 0
+
+
 def test_pieces_equal_the_library_and_round_trip():
     from sentencepiece import SentencePieceProcessor
 
