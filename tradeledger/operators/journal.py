@@ -243,3 +243,45 @@ def open_trades(trades: DataFrame) -> DataFrame:
         "close_date",
         "description",
     )
+
+
+def journal_suggestions(transactions: DataFrame, items: DataFrame) -> DataFrame:
+    """The journal trade for each position's unassigned transactions.
+
+    ``transactions`` are headers with the ``trade_id`` they are assigned to. A
+    position whose other transactions belong to one trade suggests that trade;
+    with none it needs a new entry, with several the user decides. It is closed
+    when as much was sold as bought of every symbol.
+    """
+    position = ["account_id", "position_id"]
+    of_positions = transactions.filter(F.col("position_id").isNotNull())
+    unassigned = F.col("trade_id").isNull()
+    sums = of_positions.groupBy(*position).agg(
+        F.count_distinct("trade_id").alias("trades"),
+        F.min("trade_id").alias("_trade"),
+        F.count_if(unassigned).alias("transactions"),
+        F.min(F.when(unassigned, F.col("date"))).alias("open_date"),
+        F.max(F.when(unassigned, F.col("date"))).alias("close_date"),
+        F.coalesce(F.sum(F.when(unassigned, F.col("amount"))), F.lit(0)).cast("decimal(18,2)").alias("amount"),
+    )
+    quantity = F.coalesce("quantity", F.lit(0))
+    still_held = (
+        items.filter(F.col("transaction").isin("BUY", "SELL"))
+        .join(of_positions.select(*position, "transaction_id"), ["account_id", "transaction_id"])
+        .groupBy(*position, "symbol")
+        .agg(F.sum(F.when(F.col("transaction") == "BUY", quantity).otherwise(-quantity)).alias("_held"))
+        .filter("_held != 0")
+        .select(*position)
+        .distinct()
+        .withColumn("_open", F.lit(True))
+    )
+    return sums.filter("transactions > 0").join(still_held, position, "left").select(
+        *position,
+        "trades",
+        F.when(F.col("trades") == 1, F.col("_trade")).alias("trade_id"),
+        F.when(F.col("_open"), "Open").otherwise("Closed").alias("status"),
+        "transactions",
+        "open_date",
+        "close_date",
+        "amount",
+    )

@@ -146,6 +146,22 @@ def _calendar_dates(calendar: DataFrame) -> DataFrame:
     return F.broadcast(calendar.select("date"))
 
 
+def income_rows(view: DataFrame, calendar: DataFrame, excluded: Sequence[str] = DEFAULT_EXCLUDED) -> DataFrame:
+    """Ledger view rows that count as income: premium, dividends and interest."""
+    return view.join(_calendar_dates(calendar), "date", "left_semi").filter(
+        F.col("asset_type").isin(*INCOME_ASSET_TYPES)
+        & ~F.col("underlying").isin(*excluded)
+        & ~F.col("symbol").startswith("/")
+    )
+
+
+def income_value(net_of_fees: bool = False) -> Column:
+    """A row's income after its commission and fees, as they stand or as absolute values."""
+    if net_of_fees:
+        return F.col("extended_amount") - F.abs("commission") - F.abs("fees")
+    return F.col("extended_amount") - F.col("commission") - F.col("fees")
+
+
 def monthly_income(
     view: DataFrame,
     calendar: DataFrame,
@@ -158,18 +174,10 @@ def monthly_income(
     By default income is ``extended_amount - commission - fees`` as the columns
     stand; ``net_of_fees`` subtracts their absolute values instead.
     """
-    rows = view.join(_calendar_dates(calendar), "date", "left_semi").filter(
-        F.col("asset_type").isin(*INCOME_ASSET_TYPES)
-        & ~F.col("underlying").isin(*excluded)
-        & ~F.col("symbol").startswith("/")
-    )
-    if net_of_fees:
-        value = F.col("extended_amount") - F.abs("commission") - F.abs("fees")
-    else:
-        value = F.col("extended_amount") - F.col("commission") - F.col("fees")
+    rows = income_rows(view, calendar, excluded)
     return (
         rows.groupBy("year", F.month("date").alias("_month_no"), "month")
-        .agg(F.sum(value).alias("_income"), F.count_distinct("position_id").alias("trades"))
+        .agg(F.sum(income_value(net_of_fees)).alias("_income"), F.count_distinct("position_id").alias("trades"))
         .orderBy("year", "_month_no")
         .select("year", "month", comma_amount("_income").alias("income"), "trades")
     )

@@ -1,16 +1,18 @@
 """Results of trading: what each journal trade and strategy earned, realised
-gains by first in first out, and holdings checked against the broker's."""
+gains by first in first out, account values over time, and holdings checked
+against the broker's."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeledger.functions import MONEY
+from tradeledger.functions import MONEY, money
 from tradeledger.operators.common import running_totals
 from tradeledger.session import shared
 
 LEG_ORDER = ("date", "transaction_id", "ordinal")
+DEPOSIT_TYPES = ("ACH_RECEIPT", "ACH_DISBURSEMENT", "WIRE_IN", "JOURNAL")
 
 
 def _percent(part: Column, whole: Column) -> Column:
@@ -166,3 +168,46 @@ def realized_gains(transactions: DataFrame, items: DataFrame) -> DataFrame:
         "quantity",
         F.round(share("bought") + share("sold"), 6).cast("decimal(24,6)").alias("gain"),
     )
+
+
+def account_value_history(accounts: DataFrame, transactions: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Cash, market value of holdings and deposits at the time of every snapshot.
+
+    An account's balance is its cash after all its transactions; earlier cash
+    leaves out what was dated later. ``snapshots`` are resolved snapshots. The
+    running totals hold one row per account and day, so they stay small for a
+    busy account too.
+    """
+    zero = F.lit(0).cast("decimal(28,2)")
+    values = F.transform(F.col("positions"), lambda p: F.coalesce(money(p["marketValue"]), F.lit(0).cast(MONEY)))
+    held = snapshots.filter("applicable").select(
+        "account_id",
+        "date",
+        F.to_date("date").alias("day"),
+        F.coalesce(F.aggregate(values, zero, lambda total, v: (total + v).cast("decimal(28,2)")), zero).alias("market_value"),
+    )
+    deposit = F.when(F.col("type").isin(*DEPOSIT_TYPES), F.col("amount"))
+    moved = transactions.filter("date is not null").select(
+        "account_id", F.col("date").alias("day"), F.col("amount").alias("amount"), deposit.alias("deposit")
+    )
+    # Days of snapshots take part, so that each finds its own totals.
+    missing = F.lit(None).cast(MONEY)
+    days = moved.unionByName(held.select("account_id", "day", missing.alias("amount"), missing.alias("deposit")))
+    daily = days.groupBy("account_id", "day").agg(*(F.coalesce(F.sum(c), zero).alias(c) for c in ("amount", "deposit")))
+    account = Window.partitionBy("account_id")
+    so_far = account.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    totals = daily.select(
+        "account_id",
+        "day",
+        (F.sum("amount").over(account) - F.sum("amount").over(so_far)).alias("later"),
+        F.sum("deposit").over(so_far).alias("deposits"),
+    ).join(accounts.select("account_id", "balance"), "account_id")
+    cash = F.col("balance") - F.col("later")
+    return held.join(totals, ["account_id", "day"]).select(
+        "account_id",
+        "date",
+        cash.cast(MONEY).alias("cash"),
+        F.col("market_value").cast(MONEY).alias("market_value"),
+        (cash + F.col("market_value")).cast(MONEY).alias("account_value"),
+        F.col("deposits").cast(MONEY).alias("deposits"),
+    )

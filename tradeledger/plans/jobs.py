@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeledger.operators import calendar as cal
+from tradeledger.operators import income_history as hist
 from tradeledger.operators import integrity as integ
 from tradeledger.operators import journal as jr
 from tradeledger.operators import options as opt
@@ -26,6 +27,7 @@ from tradeledger.operators import positions as pos
 from tradeledger.operators import reports as rep
 from tradeledger.operators import results as res
 from tradeledger.operators import securities as sec
+from tradeledger.operators import traded_strategies as strat
 from tradeledger.operators import transactions as txn
 from tradeledger.plans.ledger import (
     DEFAULT_AS_OF,
@@ -374,6 +376,22 @@ def monthly_income_net_of_fees(
     return rep.monthly_income(_view(src), src.calendar(), excluded, net_of_fees=True)
 
 
+def income_restatements(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Figures of the monthly income report added or changed by each month's loads.
+
+    Stores the loads' income parts and, for every load month that changed the
+    report, the updated report in a folder of its own.
+    """
+    src = _sources(spark, tables_dir)
+    root = root or new_workspace(spark, "income")
+    parts = hist.income_parts(_view(src), hist.load_months(src.winners), src.calendar())
+    parts.repartition("load_month", F.pmod(F.xxhash64("position_id"), F.lit(FILES_PER_DAY))).write.partitionBy("load_month").parquet(f"{root}/income_parts")
+    stored = spark.read.schema(parts.schema).parquet(f"{root}/income_parts")
+    restated = hist.income_restatements(stored).transform(cut_lineage)
+    hist.updated_reports(restated).repartition("load_month").write.partitionBy("load_month").parquet(f"{root}/monthly_income")
+    return restated
+
+
 def _stored_ledger(spark: SparkSession, tables_dir: str, positions: bool = False, calendar: bool = True) -> dict:
     src = _sources(spark, tables_dir)
     root = new_workspace(spark, "ledger")
@@ -528,6 +546,24 @@ def realized_gains(spark: SparkSession, tables_dir: str) -> DataFrame:
     return res.realized_gains(src.headers, txn.transaction_items(src.winners, only=LEG_LOADERS))
 
 
+def account_value_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cash, holdings and deposits of each account at every position snapshot."""
+    src = _sources(spark, tables_dir)
+    return res.account_value_history(src.table("ledger_accounts"), src.headers, src.snapshots)
+
+
+def traded_strategies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Option strategy, maximum profit and maximum loss of every opening order."""
+    src = _sources(spark, tables_dir)
+    return strat.traded_strategies(src.headers, txn.transaction_items(src.winners, only=["option"]))
+
+
+def journal_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Journal trade, or need of a new entry, for each position's unassigned transactions."""
+    src = _sources(spark, tables_dir)
+    return jr.journal_suggestions(_assigned(src)[0], txn.transaction_items(src.winners, only=LEG_LOADERS))
+
+
 def reconcile_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Symbols whose traded quantity differs from the broker's latest holdings."""
     src = _sources(spark, tables_dir)
