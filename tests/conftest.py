@@ -17,6 +17,16 @@ def spark():
     yield session
 
 
+@pytest.fixture
+def no_partition_setting(spark):
+    """The session without a number of shuffle partitions of its own, as a plain cluster session is."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.unset(name)
+    yield
+    spark.conf.set(name, before)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR)."""

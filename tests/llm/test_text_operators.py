@@ -252,6 +252,11 @@ def test_archives_round_trip_through_small_ranges(spark, tmp_path):
     assert len(found) == len(pages)
 
 
+def test_archives_are_read_without_a_partition_setting(spark, no_partition_setting, tmp_path):
+    archives = warc.write_archives(spark.createDataFrame([(1, "u", "<p>a</p>")], "page_id long, url string, html string"), f"{tmp_path}/pages")
+    assert [r.page_id for r in warc.read_archives(archives).collect()] == [1]
+
+
 def test_reworded_benchmark_questions_are_found(spark):
     item = "If a farmer called Anna sells 12 apples and then Anna buys 30 kg of pears, how many fruits does the farmer own after that long day?"
     items = spark.createDataFrame([(1, item), (1, item), (2, "too short"), (3, None)], "item_id long, text string")

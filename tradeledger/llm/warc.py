@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeledger.llm.storage import written
+from tradeledger.session import shuffle_partitions
 
 MAGIC = b"\x1f\x8b\x08"
 RANGE_BYTES = 32 << 20
@@ -126,9 +127,7 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
     starts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(range_bytes).cast("bigint")))
     ranges = archives.select("path", starts.alias("start"))
     # With a number given, adaptive execution does not merge the ranges, which are tiny rows, into one task.
-    setting = archives.sparkSession.conf.get("spark.sql.shuffle.partitions", "")
-    tasks = int(setting) if setting.isdigit() else archives.sparkSession.sparkContext.defaultParallelism
-    return ranges.repartition(tasks, "path", "start").mapInPandas(read, RECORDS)
+    return ranges.repartition(shuffle_partitions(archives.sparkSession), "path", "start").mapInPandas(read, RECORDS)
 
 
 def _frame(rows: list[tuple], names: list[str]) -> pd.DataFrame:
