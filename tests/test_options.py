@@ -173,3 +173,14 @@ def test_todays_profit_of_a_long_call_and_a_short_put(spark):
     # 2 x 100 calls at 10.450584, less 100 puts at 5.573526 and the cost of 10.
     assert (row["i"], row["price"]) == (0, 100.0)
     assert row["value"] == pytest.approx(1522.7642, abs=1e-3)
+
+
+ROWS_WITHOUT_PARTITION_SETTING = {
+    "leg_payoffs": 80,
+}
+
+
+@pytest.mark.parametrize("name", ROWS_WITHOUT_PARTITION_SETTING)
+def test_without_partition_setting(spark, no_partition_setting, name):
+    rows = getattr(opt, name)(*_strategy(spark, 1, "iron_butterfly", BUTTERFLY))
+    assert rows.count() == ROWS_WITHOUT_PARTITION_SETTING[name]
