@@ -178,6 +178,7 @@ def test_todays_profit_of_a_long_call_and_a_short_put(spark):
 ROWS_WITHOUT_PARTITION_SETTING = {
     "leg_payoffs": 80,
     "option_quote_greeks": 4,
+    "payoff_curves": 20,
 }
 
 
