@@ -179,6 +179,7 @@ ROWS_WITHOUT_PARTITION_SETTING = {
     "leg_payoffs": 80,
     "option_quote_greeks": 4,
     "payoff_curves": 20,
+    "strategy_payoff_report": 20,
 }
 
 
