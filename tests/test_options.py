@@ -180,6 +180,7 @@ ROWS_WITHOUT_PARTITION_SETTING = {
     "option_quote_greeks": 4,
     "payoff_curves": 20,
     "strategy_payoff_report": 20,
+    "strategy_risk_report": 1,
 }
 
 
