@@ -181,6 +181,7 @@ ROWS_WITHOUT_PARTITION_SETTING = {
     "payoff_curves": 20,
     "strategy_payoff_report": 20,
     "strategy_risk_report": 1,
+    "t0_lines": 20,
 }
 
 
