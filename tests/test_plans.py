@@ -4,6 +4,7 @@ keys (no cartesian products or nested-loop joins)."""
 import pytest
 
 from tradeledger.plans import jobs
+from tradeledger.plans.ledger import LedgerSources
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas",
              "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -29,3 +30,12 @@ def test_plan_has_no_python_or_cross_join(spark, data_dir, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     found = [f for f in FORBIDDEN if f in plan]
     assert not found, found
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_order_refresh_moves_pulls_once(spark, data_dir):
+    chosen, _ = LedgerSources(spark, f"{data_dir}/sf0.001").refreshed_orders
+    assert _plan(chosen).count("Exchange hashpartitioning") == 1

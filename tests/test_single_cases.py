@@ -145,6 +145,9 @@ def test_order_strikes_and_changes(spark):
     final = {r.order_id: (r.status, r.pulled_at) for r in chosen.collect()}
     assert final[1] == ("WORKING", t0.replace(tzinfo=None))
     assert final[2] == ("FILLED", t1.replace(tzinfo=None))
+    with_copies = ords.refresh_orders(ords.resolved_pulls(raw.unionAll(raw), amap))
+    for once, twice in zip(ords.refresh_orders(pulls), with_copies):
+        assert sorted(map(str, once.collect())) == sorted(map(str, twice.select(*once.columns).collect()))
     capped = select_orders(raw, dt.datetime(2024, 3, 2), max_results=2).collect()
     assert len(capped) == 2
 

@@ -4,19 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tradeledger.session import new_workspace
+from tradeledger.session import written
 
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder below the checkpoint folder and read it back.
-
-    Later steps start from the stored files, so a lost executor costs only the
-    tasks it was running, and a frame used twice is computed once.
-    """
-    spark = df.sparkSession
-    path = new_workspace(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["unused_name", "written"]
 
 
 def unused_name(df: DataFrame, name: str) -> str:
