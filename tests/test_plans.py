@@ -41,7 +41,7 @@ def test_order_refresh_moves_pulls_once(spark, data_dir):
     assert _plan(chosen).count("Exchange hashpartitioning") == 1
 
 
-@pytest.mark.parametrize("name", ["lifetime_pnl_corrected"])
+@pytest.mark.parametrize("name", ["lifetime_pnl_corrected", "unassigned_total"])
 def test_reports_sort_out_landed_records_once(spark, data_dir, name):
     # Headers, items and securities start from stored records, not from the landed files.
     assert "txn_payloads" not in _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
