@@ -36,6 +36,17 @@ def test_reload_adds_nothing(spark, src):
     assert again["rejects"].count() == n_rejects > 0
 
 
+def _reads(df, table):
+    return table in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_load_sorts_out_landed_records_once(spark, data_dir):
+    sources = LedgerSources(spark, f"{data_dir}/sf0.001")
+    load_transactions(sources, tempfile.mkdtemp(prefix="ledger-test-"))
+    # Securities and later steps start from the records that the load stored.
+    assert not _reads(sources.equity_items, "txn_payloads")
+
+
 def test_two_batches_equal_one(spark, src):
     whole = tempfile.mkdtemp(prefix="ledger-test-")
     load_transactions(src, whole)

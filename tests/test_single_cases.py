@@ -9,7 +9,15 @@ from tradeledger.operators import calendar as cal
 from tradeledger.operators import orders as ords
 from tradeledger.operators import transactions as txn
 from tradeledger.schemas import ORDER_PAYLOAD
-from tradeledger.sources import account_map, attach_account, read_transaction_records, resolve_accounts
+from tradeledger.sources import (
+    accepted_rows,
+    account_map,
+    attach_account,
+    read_transaction_records,
+    record_keys,
+    resolve_accounts,
+    whole_records,
+)
 from tradeledger.sources.selection import select_orders
 
 from builders import accounts_frame, cash, instrument, item, linked_frame, record, txn_frame
@@ -102,6 +110,19 @@ def test_file_rules(spark):
     }
 
 
+def test_chosen_records_regain_their_columns(spark):
+    rows = [
+        record("a.json", 0, 1, "2024-01-02T10:00:00+0000", "TRADE", [cash(1)], description="first"),
+        record("a.json", None, 2, "2024-01-02T10:00:00+0000", "TRADE", [cash(2), cash(3)], landed_at=None),
+        record("a.json", 1, 1, "2024-01-02T10:00:00+0000", "TRADE", [cash(4)], description="again"),
+        record("a.json", 2, 5, "2024-01-02T10:00:00+0000", "TRADE", None),
+    ]
+    raw = txn_frame(spark, rows + rows[:2])
+    whole = whole_records(accepted_rows(record_keys(raw)), raw)
+    got = sorted((r.activityId, r.description, r.record_no, r.landed_at is None, r.item_count) for r in whole.collect())
+    assert got == [(1, "again", 1, False, 1), (1, "first", 0, False, 1), (2, None, None, True, 2)]
+
+
 def test_account_matching(spark):
     accounts = accounts_frame(spark, [(1, 1, 10000001, "A", "TAXABLE"), (2, 1, 10000002, "B", "IRA"), (3, 1, 10000002, "C", "IRA")])
     linked = linked_frame(spark, ["010000001", "10000002 ", "XX-10000003", "99999999"])

@@ -23,13 +23,18 @@ from tradeledger.sources.snapshots import (
 )
 from tradeledger.sources.tables import read_input, table_path
 from tradeledger.sources.transaction_files import (
+    accepted_rows,
     read_transaction_files,
     read_transaction_records,
+    record_keys,
+    rejected_rows,
     split_records,
+    whole_records,
     with_file_account,
 )
 
 __all__ = [
+    "accepted_rows",
     "account_map",
     "append_ledger_table",
     "attach_account",
@@ -41,6 +46,8 @@ __all__ = [
     "read_position_snapshots",
     "read_transaction_files",
     "read_transaction_records",
+    "record_keys",
+    "rejected_rows",
     "resolve_accounts",
     "select_orders",
     "select_transactions",
@@ -49,6 +56,7 @@ __all__ = [
     "table_path",
     "unmatched_accounts",
     "unresolved_rows",
+    "whole_records",
     "with_file_account",
     "write_ledger_table",
 ]
