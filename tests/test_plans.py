@@ -45,3 +45,11 @@ def test_order_refresh_moves_pulls_once(spark, data_dir):
 def test_reports_sort_out_landed_records_once(spark, data_dir, name):
     # Headers, items and securities start from stored records, not from the landed files.
     assert "txn_payloads" not in _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+
+
+def test_stored_snapshots_are_sorted_out_once(spark, data_dir):
+    sources = LedgerSources(spark, f"{data_dir}/sf0.001")
+    sources.store_snapshots()
+    # Securities and positions start from the stored snapshots, not from the landed documents.
+    assert "position_payloads" not in _plan(sources.positions)
+    assert "position_payloads" not in _plan(sources.position_rows)
