@@ -75,6 +75,35 @@ def test_replay_after_items_write(spark, src):
         assert _rows(read_ledger_table(spark, table, root)) == _rows(read_ledger_table(spark, table, whole))
 
 
+def test_new_rows_are_not_moved_to_find_stored_ones(spark, src, monkeypatch):
+    """However large the ledger, new items and headers go straight to their tables."""
+    from tradeledger.plans import ledger
+
+    root = tempfile.mkdtemp(prefix="ledger-test-")
+    securities = load_securities(src, root)
+    raw = src.table("txn_payloads")
+    cut = F.lit(dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc))
+    load_transaction_batch(raw.filter(F.col("landed_at") < cut), src.account_map, securities, root)
+    plans = {}
+
+    def append(df, name, root):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+
+    monkeypatch.setattr(ledger, "append_ledger_table", append)
+    # So small a limit that a stored table counts as large, and a table of a few keys does not.
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "20k")
+    try:
+        load_transaction_batch(raw.filter(F.col("landed_at") >= cut), src.account_map, securities, root)
+    finally:
+        spark.conf.set(name, before)
+    assert set(plans) == {"transaction_items", "transactions"}
+    assert "Join" not in plans["transactions"]
+    # Only income records meet a large table, that of the securities.
+    assert "[account_id" not in "".join(line for line in plans["transaction_items"].splitlines() if "SortMergeJoin" in line)
+
+
 def test_deleting_accounts_keeps_unnumbered_journal_entries(spark, data_dir, monkeypatch):
     from tradeledger.plans import jobs
 
